@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,10 +59,13 @@ def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES)
     cost file grow with the data, so a blind broadcast could exhaust executor
     memory at scale.  Past the limit the plain DataFrame comes back and Spark
     plans a shuffle join (adaptive execution may still split skewed keys).
+    The side is kept (memory, spilling to disk) so the measuring job's work
+    is reused by the join instead of being computed twice.
     """
-    if measured_size(df) <= limit_bytes:
-        return F.broadcast(df)
-    return df
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if measured_size(kept) <= limit_bytes:
+        return F.broadcast(kept)
+    return kept
 
 
 def select_positions(df: DataFrame, keep: list[int], names: list[str] | None = None) -> DataFrame:

@@ -160,3 +160,23 @@ SELECT VIN, Options_Code, Model_Text, Sales_Price, Dealer_Code, Market, Sold_At,
 FROM costed
 """
 )
+
+#: The costing job's rows written to two destinations and read back, tagged 0 and 1.
+MULTI_SINK_SQL = (
+    COSTED_ROWS_CTE
+    + """
+SELECT d.dest, VIN, Options_Code, Model_Text, Sales_Price, Dealer_Code, Market, Sold_At, Loaded_At,
+       Model_Code, production_cost, profit
+FROM costed, (SELECT 0 AS dest UNION ALL SELECT 1) d
+"""
+)
+
+#: The costing job's rows, each twice: what a table holds after the result file is appended twice.
+TABLE_LOAD_TWICE_SQL = (
+    COSTED_ROWS_CTE
+    + """
+SELECT VIN, Options_Code, Model_Text, Sales_Price, Dealer_Code, Market, Sold_At, Loaded_At,
+       Model_Code, production_cost, profit
+FROM costed, range(2)
+"""
+)

@@ -10,7 +10,7 @@ on every run.
 from __future__ import annotations
 
 import logging
-import math
+from datetime import datetime, timezone
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -154,3 +154,53 @@ def _values_at(points: DataFrame, col: str, positions: list[int]) -> list[float]
 
 def run_option_price_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return option_price_segments(costed_rows(spark, tables_dir))
+
+
+
+#: Sales at or after this instant (and sales without a time) are held out of training.
+HOLD_OUT_FROM = datetime(2026, 5, 1, tzinfo=timezone.utc)
+
+#: Keys the cost model backs off through, from the most specific.
+COST_MODEL_LEVELS = [[S.OPTIONS_CODE, S.MODEL_CODE], [S.OPTIONS_CODE, S.PLATFORM], [S.OPTIONS_CODE]]
+
+
+def held_out(col: str = S.SOLD_AT, start: datetime = HOLD_OUT_FROM) -> F.Column:
+    """True for rows outside the training period: sold at or after ``start``, or without a time."""
+    return F.col(col).isNull() | (F.col(col) >= F.lit(start))
+
+
+def learned_cost_estimate(costed: DataFrame, lines: DataFrame, start: datetime = HOLD_OUT_FROM) -> tuple[DataFrame, DataFrame]:
+    """Learn material cost from exactly costed lines sold before ``start``; predict it for every line.
+
+    ``costed`` carries the lookup columns (``enrich_sales(..., keep_lookup=True)``).
+    Returns the predictions (sales columns and ``predicted_cost``, never null,
+    never negative) and a one-row table of held-out mean absolute errors:
+    ``model_mae`` for the predictions and ``flat_mae`` for the flat price share.
+    """
+    lined = vehicle_line_join(costed, lines).withColumn("_label", missing_to_null(EXACT_COST))
+    lined = lined.persist(StorageLevel.MEMORY_AND_DISK)
+    train = lined.filter(F.col("_label").isNotNull() & ~held_out(S.SOLD_AT, start))
+    model = HierarchicalCostModel.fit(train, COST_MODEL_LEVELS, "_label", S.SALES_PRICE)
+    scored = model.predict(lined, S.SALES_PRICE, "predicted_cost")
+    test = scored.filter(F.col("_label").isNotNull() & held_out(S.SOLD_AT, start))
+    errors = test.agg(
+        F.avg(F.abs(F.col("predicted_cost") - F.col("_label"))).alias("model_mae"),
+        F.avg(F.abs(F.col(S.SALES_PRICE) * F.lit(FALLBACK_RATIO) - F.col("_label"))).alias("flat_mae"),
+        F.count(F.lit(1)).alias("held_out_rows"),
+    )
+    sales_cols = [c for c in S.SALES_COLUMNS if c in costed.columns]
+    return scored.select(*sales_cols, "predicted_cost"), errors
+
+
+def run_learned_cost_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    predictions, errors = learned_cost_estimate(
+        costed_rows(spark, tables_dir, keep_lookup=True), tables.vehicle_lines(spark, tables_dir)
+    )
+    row = errors.first()
+    log.info(
+        "learned cost estimate: held-out MAE %.4f against %.4f for the flat share (%d rows)",
+        row["model_mae"] or float("nan"),
+        row["flat_mae"] or float("nan"),
+        row["held_out_rows"],
+    )
+    return predictions

@@ -299,3 +299,12 @@ def run_enrich_sales_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
 ENRICH_SALES_CASCADE_SQL = LOOKUP_CTE + f"""SELECT {SALES_COLS_SQL}, Model_Code, cascade_cost AS production_cost,
   Sales_Price - cascade_cost AS profit
 FROM cascade WHERE Sales_Price IS NOT NULL AND NOT isnan(Sales_Price)"""
+
+
+#: The sales table as it reads back from CSV: NaN prices come back as missing.
+CSV_SINK_SQL = """SELECT VIN, Options_Code, Model_Text,
+  CASE WHEN isnan(Sales_Price) THEN NULL ELSE Sales_Price END AS Sales_Price,
+  Dealer_Code, Market, Sold_At, Loaded_At FROM vehicle_sales"""
+
+#: The vehicle-line dimension as landed from its CSV file.
+VEHICLE_LINES_SQL = "SELECT nameplate_code, brand, platform, nameplate_display FROM vehicle_lines"

@@ -311,3 +311,9 @@ SELECT c.VIN, c.Options_Code, c.Model_Text, c.Sales_Price, c.Dealer_Code, c.Mark
        c.Model_Code, c.production_cost, c.profit, m.median_price
 FROM costed c JOIN med m ON c.Options_Code IS NOT DISTINCT FROM m.Options_Code
 WHERE c.Sales_Price > 3 * m.median_price OR c.Sales_Price < m.median_price / 3"""
+
+
+#: Per sale (equal in all columns but the landing time, id cleaned), its first landing.
+FIRST_ARRIVALS_SQL = CLEAN_SALES_CTE + """
+SELECT VIN, Options_Code, Model_Text, Sales_Price, Dealer_Code, Market, Sold_At, min(Loaded_At) AS Loaded_At
+FROM valid GROUP BY VIN, Options_Code, Model_Text, Sales_Price, Dealer_Code, Market, Sold_At"""

@@ -370,3 +370,17 @@ MODEL_CODE_COVERAGE_SQL = COSTED_ROWS_CTE + """
 SELECT Model_Code, count(*) AS lines,
        coalesce(bool_or(Model_Code IN (SELECT nameplate_code FROM vehicle_lines)), false) AS known
 FROM costed GROUP BY Model_Code"""
+
+
+#: Totals per cleaned vehicle id over the costed lines.
+VIN_TOTALS_SQL = COSTED_ROWS_CTE + """
+SELECT VIN, count(*) AS lines, sum(Sales_Price) AS revenue, sum(profit) AS profit FROM costed GROUP BY VIN"""
+
+#: Hourly windows of costed lines that landed within 48 hours of the sale.
+HOURLY_PROFIT_SQL = COSTED_ROWS_CTE + """
+SELECT time_bucket(INTERVAL 1 HOUR, timezone('UTC', Sold_At)) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, timezone('UTC', Sold_At)) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS lines, sum(Sales_Price) AS revenue, sum(profit) AS profit
+FROM costed
+WHERE Sold_At IS NOT NULL AND epoch_us(Loaded_At) - epoch_us(Sold_At) <= 48 * 3600000000
+GROUP BY 1, 2"""

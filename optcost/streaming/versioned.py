@@ -1,0 +1,49 @@
+"""Per-batch versions of a small state table, for ``foreachBatch`` sinks.
+
+Micro-batch ``b`` reads version ``b - 1`` and writes version ``b`` (a whole
+folder, replaced if the batch runs again after a restart).  Together with
+the query's checkpoint this makes each batch's effect exactly-once: a batch
+that is retried recomputes the same version from the same inputs.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+class VersionedTable:
+    def __init__(self, root: str, schema: T.StructType):
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def path(self, version: int) -> str:
+        return f"{self.root}/v={version:012d}"
+
+    def read(self, spark: SparkSession, version: int) -> DataFrame | None:
+        """Version ``version``, or None when it was never written."""
+        if version < 0:
+            return None
+        try:
+            return spark.read.schema(self.schema).parquet(self.path(version))
+        except AnalysisException:
+            return None
+
+    def write(self, df: DataFrame, version: int) -> None:
+        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self.path(version))
+
+    def latest_version(self, spark: SparkSession) -> int | None:
+        """Number of the newest version written, or None.  Reads only file footers."""
+        try:
+            listing = spark.read.parquet(self.root)
+        except AnalysisException:
+            return None
+        newest = listing.agg(F.max("v")).first()[0]
+        return None if newest is None else int(newest)
+
+    def latest(self, spark: SparkSession) -> DataFrame | None:
+        """The newest version written."""
+        version = self.latest_version(spark)
+        return None if version is None else self.read(spark, version)
