@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from optcost import schema as S
 from optcost.functions.numeric import missing_to_null
 from optcost.operators.dedup import dedup_keep_first
-from optcost.operators.joins import broadcast_if_small, drop_exact
+from optcost.operators.joins import broadcast_if_small, drop_exact, select_positions
 
 LOOKUP_OPTION = "_lookup_option"
 LOOKUP_MODEL = "_lookup_model"
@@ -72,11 +72,9 @@ def cost_lookup_join(sales_with_code: DataFrame, costs: DataFrame) -> DataFrame:
     """
     joined = attach_exact_cost(sales_with_code, counted_costs(costs))
     cols = sales_with_code.columns
-    return joined.select(
-        *[F.col(c) for c in cols],
-        F.col(LOOKUP_MODEL).alias(S.MODEL),
-        F.col(LOOKUP_COST).alias(S.MATERIAL_COST),
-    )
+    names = joined.columns
+    keep = [*range(len(cols)), names.index(LOOKUP_MODEL), names.index(LOOKUP_COST)]
+    return select_positions(joined, keep, [*cols, S.MODEL, S.MATERIAL_COST])
 
 
 def avg_material_cost(costs: DataFrame) -> DataFrame:
@@ -110,7 +108,9 @@ def attach_option_average(sales: DataFrame, averages: DataFrame, option_col: str
 def group_average_join(sales: DataFrame, costs: DataFrame) -> DataFrame:
     """Attach ``Material_Cost_avg``, the keep-first average cost of each line's option code."""
     joined = attach_option_average(sales, option_averages(costs))
-    return joined.select(*[F.col(c) for c in sales.columns], F.col(LOOKUP_AVG).alias(S.MATERIAL_COST_AVG))
+    cols = sales.columns
+    keep = [*range(len(cols)), joined.columns.index(LOOKUP_AVG)]
+    return select_positions(joined, keep, [*cols, S.MATERIAL_COST_AVG])
 
 
 def drop_helper_columns(df: DataFrame) -> DataFrame:
