@@ -42,24 +42,29 @@ def kmeans_1d(
 ) -> tuple[list[float], DataFrame]:
     """Lloyd's k-means on column ``x`` from ``initial`` centres, until no point changes cluster.
 
-    An empty cluster keeps its centre.  Returns the final centres and
-    ``points`` with ``cluster`` (index into the centres).  ``points`` should be
-    cached by the caller when it is expensive to recompute.
+    An empty cluster keeps its centre.  Each iteration is one aggregation:
+    it assigns the points to the current centres, averages every cluster,
+    and counts the points whose cluster differs from the previous
+    iteration's; when none does, the centres are final.  Returns the final
+    centres and ``points`` with ``cluster`` (index into the centres).
     """
     centres = [float(c) for c in initial]
-    k = len(centres)
+    previous: list[float] | None = None
     for _ in range(max_iterations):
-        assigned = points.select(_assign(F.col(x), centres).alias("_c"), F.col(x).alias("_x"))
-        rows = assigned.groupBy("_c").agg(F.avg("_x").alias("_m")).collect()
+        current = _assign(F.col(x), centres)
+        changed = F.lit(0) if previous is None else (current != _assign(F.col(x), previous)).cast("int")
+        rows = (
+            points.select(current.alias("_c"), F.col(x).alias("_x"), changed.alias("_moved"))
+            .groupBy("_c")
+            .agg(F.avg("_x").alias("_m"), F.sum("_moved").alias("_moved"))
+            .collect()
+        )
+        if previous is not None and sum(int(r["_moved"]) for r in rows) == 0:
+            break
         new = list(centres)
         for r in rows:
             new[int(r["_c"])] = float(r["_m"])
-        if new == centres:
-            break
-        changed = points.filter(_assign(F.col(x), centres) != _assign(F.col(x), new)).limit(1).count()
-        centres = new
-        if changed == 0:
-            break
+        previous, centres = centres, new
     return centres, points.withColumn("cluster", _assign(F.col(x), centres))
 
 

@@ -5,10 +5,10 @@ Plan, for a large input:
 1. ``clean_vin`` is a projection and filter, fused into the scan's codegen.
 2. Repeated lines are counted and removed in one aggregation over all
    columns (combined map-side, so a hot group of copies shrinks before the
-   shuffle).  The distinct lines are checkpointed to the shared checkpoint
-   folder: the counts for the run report, the empty check and the costing
-   all read them without recomputing the shuffle, and a lost executor does
-   not send the job back to the raw scan.
+   shuffle).  The distinct lines are written once as Parquet to the shared
+   checkpoint folder: the counts for the run report, the empty check and
+   the costing all read that copy without recomputing the shuffle, and a
+   lost executor does not send the job back to the raw scan.
 3. Costing is a filter on price and one left join against the keep-first
    cost lookup, broadcast when its measured size allows.
 4. The costed lines are kept once and written as CSV to every destination.
@@ -29,7 +29,7 @@ from optcost.functions.text import INVALID_ID, MODEL_CODE_PATTERN, WHITESPACE
 from optcost.operators.cleaning import clean_vin
 from optcost.operators.costing import enrich_sales
 from optcost.operators.dedup import COPIES, count_copies
-from optcost.session import checkpoint_root, shared_folder
+from optcost.session import shared_folder, stage
 from optcost.sources import tables
 from optcost.sources.csv_io import multi_sink
 
@@ -65,9 +65,7 @@ def run_costing_job(
 
     Nothing is written when no line survives cleaning and deduplication.
     """
-    spark = sales.sparkSession
-    checkpoint_root(spark)
-    distinct = distinct_clean_sales(sales).checkpoint(eager=True)
+    distinct = stage(distinct_clean_sales(sales), "costing-distinct-sales")
     counts = distinct.agg(
         F.coalesce(F.sum(COPIES), F.lit(0)).cast("long").alias("clean"),
         F.count(F.lit(1)).alias("distinct"),

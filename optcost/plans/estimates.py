@@ -22,6 +22,7 @@ from optcost.operators.costing import EXACT_COST
 from optcost.operators.lookup import vehicle_line_join
 from optcost.operators.models import HierarchicalCostModel, fit_cost_ratio, kmeans_1d, quantile_positions
 from optcost.plans.costing_job import COSTED_ROWS_CTE, costed_rows
+from optcost.session import stage
 from optcost.sources import tables
 
 log = logging.getLogger(__name__)
@@ -56,15 +57,13 @@ def heavy_hitter_options(costed: DataFrame, threshold: float = 0.01) -> DataFram
     """Option codes holding at least ``threshold`` of the costed lines, with their share.
 
     Counts are exact: a grouped count combines map-side, and its output has
-    one row per option code, so the total is summed over that small table.
+    one row per option code, so the grand total is a window over that small
+    table rather than a second pass over the lines.
     """
     per_option = costed.groupBy(S.OPTIONS_CODE).agg(F.count(F.lit(1)).alias("_n"))
-    total = costed.agg(F.count(F.lit(1)).alias("_total"))
-    per_option = per_option.persist(StorageLevel.MEMORY_AND_DISK)
-    n_total = total.first()["_total"]
-    if not n_total:
-        return per_option.filter(F.lit(False)).select(S.OPTIONS_CODE, F.lit(0.0).alias("share_est"))
-    shares = per_option.select(S.OPTIONS_CODE, (F.col("_n") / F.lit(float(n_total))).alias("share_est"))
+    shares = per_option.select(
+        S.OPTIONS_CODE, (F.col("_n") / F.sum("_n").over(Window.partitionBy())).alias("share_est")
+    )
     return shares.filter(F.col(S.OPTIONS_CODE).isNotNull() & (F.col("share_est") >= threshold))
 
 
@@ -177,8 +176,7 @@ def learned_cost_estimate(costed: DataFrame, lines: DataFrame, start: datetime =
     never negative) and a one-row table of held-out mean absolute errors:
     ``model_mae`` for the predictions and ``flat_mae`` for the flat price share.
     """
-    lined = vehicle_line_join(costed, lines).withColumn("_label", missing_to_null(EXACT_COST))
-    lined = lined.persist(StorageLevel.MEMORY_AND_DISK)
+    lined = stage(vehicle_line_join(costed, lines).withColumn("_label", missing_to_null(EXACT_COST)), "cost-model-rows")
     train = lined.filter(F.col("_label").isNotNull() & ~held_out(S.SOLD_AT, start))
     model = HierarchicalCostModel.fit(train, COST_MODEL_LEVELS, "_label", S.SALES_PRICE)
     scored = model.predict(lined, S.SALES_PRICE, "predicted_cost")

@@ -302,7 +302,10 @@ def price_outliers(costed: DataFrame, factor: float = 3.0) -> DataFrame:
 
 
 def run_price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return price_outliers(costed_rows(spark, tables_dir))
+    from optcost.session import stage
+
+    # the median selection reads the costed lines three times: cost them once
+    return price_outliers(stage(costed_rows(spark, tables_dir), "price-outlier-rows"))
 
 
 PRICE_OUTLIERS_SQL = COSTED_ROWS_CTE + """,

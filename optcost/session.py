@@ -97,3 +97,17 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def stage(df, purpose: str):
+    """Write ``df`` as Parquet under the shared folder and return it read back.
+
+    Later actions read the written copy instead of recomputing ``df``: the
+    lineage is cut, every reader sees the same rows, and a lost executor
+    only costs re-reading files from shared storage.  Writing Parquet is
+    cheaper than ``checkpoint()``'s serialized rows or an in-memory cache.
+    """
+    spark = df.sparkSession
+    path = shared_folder(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
