@@ -27,6 +27,8 @@ WHITESPACE = "".join(
     ]
 )
 
+_WHITESPACE_CHARS = list(WHITESPACE)
+
 # The placeholder id that marks a sales line without a usable vehicle.
 INVALID_ID = "unknown"
 
@@ -39,8 +41,13 @@ def normalize_id(col: Column | str) -> Column:
 
     Inner white space is kept, null stays null and a blank id becomes ''.
     The result is idempotent: normalizing twice equals normalizing once.
+    Most ids need no trimming, so the trim only runs when the first or last
+    character is white space; that check is two one-character lookups,
+    far cheaper than trimming a set of multi-byte characters.
     """
-    return F.lower(F.btrim(as_column(col), F.lit(WHITESPACE)))
+    c = as_column(col)
+    padded = F.substring(c, 1, 1).isin(_WHITESPACE_CHARS) | F.substring(c, -1, 1).isin(_WHITESPACE_CHARS)
+    return F.lower(F.when(padded, F.btrim(c, F.lit(WHITESPACE))).otherwise(c))
 
 
 def model_code_match(col: Column | str, pattern: str = MODEL_CODE_PATTERN) -> Column:
