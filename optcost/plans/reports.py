@@ -384,3 +384,25 @@ SELECT time_bucket(INTERVAL 1 HOUR, timezone('UTC', Sold_At)) AS window_start,
 FROM costed
 WHERE Sold_At IS NOT NULL AND epoch_us(Loaded_At) - epoch_us(Sold_At) <= 48 * 3600000000
 GROUP BY 1, 2"""
+
+
+# --- dealers --------------------------------------------------------------------
+
+def profit_by_dealer(costed: DataFrame) -> DataFrame:
+    """Per dealer code: lines, revenue, cost, profit and the dealer's share of all revenue.
+
+    Dealers are skewed (a few sell most lines); the grouped sums combine
+    map-side, and the grand total is a window over the per-dealer table.
+    """
+    agg = costed.groupBy(S.DEALER_CODE).agg(lines_count(), revenue_sum(), cost_sum(), profit_sum())
+    return agg.withColumn("revenue_share", F.col("revenue") / F.sum("revenue").over(Window.partitionBy()))
+
+
+def run_profit_by_dealer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profit_by_dealer(costed_rows(spark, tables_dir))
+
+
+PROFIT_BY_DEALER_SQL = COSTED_ROWS_CTE + """
+SELECT Dealer_Code, count(*) AS lines, sum(Sales_Price) AS revenue, sum(production_cost) AS cost,
+       sum(profit) AS profit, sum(Sales_Price) / sum(sum(Sales_Price)) OVER () AS revenue_share
+FROM costed GROUP BY Dealer_Code"""

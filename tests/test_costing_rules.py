@@ -1,4 +1,4 @@
-"""Costing rules on small hand-made rows: the original unit cases and the edge cases around them."""
+"""Costing rules on small hand-made rows: the basic unit cases and the edge cases around them."""
 
 import math
 
