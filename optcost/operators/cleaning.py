@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from optcost import schema as S
 from optcost.functions import INVALID_ID, MODEL_CODE_PATTERN, model_code, model_code_match, normalize_id
-from optcost.functions.numeric import missing_to_null, positive
 
 
 def valid_id(col: str = S.VIN) -> F.Column:
@@ -40,13 +39,20 @@ def with_normalized_id(df: DataFrame, col: str = S.VIN, out: str = "vin_norm") -
 
 
 def filter_positive_price(df: DataFrame, col: str = S.SALES_PRICE) -> DataFrame:
-    """Keep rows with a strictly positive price; zero, negative, null and NaN go."""
-    return df.filter(positive(col))
+    """Keep rows with a strictly positive price; zero, negative, null and NaN go.
+
+    Written as plain comparisons so the ``> 0`` part reaches the Parquet
+    reader as a pushed filter (NaN compares greater than any number in
+    Spark, hence the separate NaN test).
+    """
+    c = F.col(col)
+    return df.filter((c > 0) & ~F.isnan(c))
 
 
 def drop_null_price(df: DataFrame, col: str = S.SALES_PRICE) -> DataFrame:
     """Drop only rows whose price is null or NaN; free and refunded lines stay."""
-    return df.filter(missing_to_null(col).isNotNull())
+    c = F.col(col)
+    return df.filter(c.isNotNull() & ~F.isnan(c))
 
 
 def extract_model_code(
