@@ -60,10 +60,13 @@ def run_costing_job(
     costs: DataFrame,
     destinations: Sequence[str],
     ratio: float = FALLBACK_RATIO,
+    quarantine: str | None = None,
 ) -> tuple[CostingRun, DataFrame | None]:
     """Run the costing job; return its report and the costed lines (None when stopped).
 
     Nothing is written when no line survives cleaning and deduplication.
+    With ``quarantine``, every input line the job does not output is written
+    there as Parquet with the reason it was rejected.
     """
     distinct = stage(distinct_clean_sales(sales), "costing-distinct-sales")
     counts = distinct.agg(
@@ -79,6 +82,10 @@ def run_costing_job(
     costed = enrich_sales(distinct.drop(COPIES), costs, ratio)
     multi_sink(costed, destinations)
     run.destinations = list(destinations)
+    if quarantine:
+        from optcost.plans.quality import quarantine_invalid_sales
+
+        quarantine_invalid_sales(sales).write.mode("overwrite").parquet(quarantine)
     return run, costed
 
 
