@@ -10,7 +10,6 @@ the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from optcost import schema as S
 from optcost.functions import model_code_match, normalize_id

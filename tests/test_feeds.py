@@ -3,7 +3,7 @@
 import csv
 import io
 import re
-from datetime import datetime, timezone
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
