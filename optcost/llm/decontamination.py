@@ -13,7 +13,7 @@ from optcost.llm.texts import TERM_BYTES, WordHasher, slices, text_buffer, text_
 from optcost.session import stage
 
 WINDOW = 13
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 1 << 20
 
 
 def _lists(flat: np.ndarray, counts: np.ndarray) -> pa.Array:

@@ -16,7 +16,7 @@ from optcost.session import stage
 CLASSES = 16
 END = 1  # stands for the end of a text among word hashes; its class is 0
 BLOCK_BYTES = 16 << 20
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 1 << 20
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.int64)
 
 BLOCK_SCHEMA = (
