@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from optcost.session import stage
+
 # Largest lookup side, in bytes of payload, that is shipped to every task.
 # Beyond it the join is left to Spark (sort-merge, with adaptive skew splits).
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -59,10 +60,10 @@ def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES)
     cost file grow with the data, so a blind broadcast could exhaust executor
     memory at scale.  Past the limit the plain DataFrame comes back and Spark
     plans a shuffle join (adaptive execution may still split skewed keys).
-    The side is kept (memory, spilling to disk) so the measuring job's work
-    is reused by the join instead of being computed twice.
+    The side is staged as files of its own, so the join reuses what was
+    measured, and a later query over a replaced input never meets old rows.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = stage(df, "lookup")
     if measured_size(kept) <= limit_bytes:
         return F.broadcast(kept)
     return kept

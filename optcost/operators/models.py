@@ -38,19 +38,20 @@ def kmeans_1d(
     points: DataFrame,
     x: str,
     initial: Sequence[float],
-    max_iterations: int = 1000,
 ) -> tuple[list[float], DataFrame]:
     """Lloyd's k-means on column ``x`` from ``initial`` centres, until no point changes cluster.
 
     An empty cluster keeps its centre.  Each iteration is one aggregation:
     it assigns the points to the current centres, averages every cluster,
     and counts the points whose cluster differs from the previous
-    iteration's; when none does, the centres are final.  Returns the final
-    centres and ``points`` with ``cluster`` (index into the centres).
+    iteration's; when none does, the centres are final.  Centres that come
+    back without settling, which rounding could cause, raise an error.
+    Returns the final centres and ``points`` with ``cluster`` (index into the centres).
     """
     centres = [float(c) for c in initial]
     previous: list[float] | None = None
-    for _ in range(max_iterations):
+    tried: set[tuple[float, ...]] = set()
+    while True:
         current = _assign(F.col(x), centres)
         changed = F.lit(0) if previous is None else (current != _assign(F.col(x), previous)).cast("int")
         rows = (
@@ -61,6 +62,9 @@ def kmeans_1d(
         )
         if previous is not None and sum(int(r["_moved"]) for r in rows) == 0:
             break
+        if tuple(centres) in tried:
+            raise ArithmeticError(f"k-means does not settle: centres {centres} came back")
+        tried.add(tuple(centres))
         new = list(centres)
         for r in rows:
             new[int(r["_c"])] = float(r["_m"])

@@ -64,7 +64,7 @@ def run_costing_job(
 ) -> tuple[CostingRun, DataFrame | None]:
     """Run the costing job; return its report and the costed lines (None when stopped).
 
-    Nothing is written when no line survives cleaning and deduplication.
+    No costed output is written when no line survives cleaning and deduplication.
     With ``quarantine``, every input line the job does not output is written
     there as Parquet with the reason it was rejected.
     """
@@ -78,15 +78,20 @@ def run_costing_job(
     if run.rows_distinct == 0:
         run.stopped_empty = True
         log.error("costing job: no sales line left after cleaning and deduplication; nothing written")
+        _write_rejects(sales, quarantine)
         return run, None
     costed = enrich_sales(distinct.drop(COPIES), costs, ratio)
     multi_sink(costed, destinations)
     run.destinations = list(destinations)
+    _write_rejects(sales, quarantine)
+    return run, costed
+
+
+def _write_rejects(sales: DataFrame, quarantine: str | None) -> None:
     if quarantine:
         from optcost.plans.quality import quarantine_invalid_sales
 
         quarantine_invalid_sales(sales).write.mode("overwrite").parquet(quarantine)
-    return run, costed
 
 
 def transform_job(spark: SparkSession, tables_dir: str) -> DataFrame:

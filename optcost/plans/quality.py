@@ -18,6 +18,7 @@ from optcost.functions.time import hours_between
 from optcost.operators.costing import COST_ROW_FOUND, EXACT_COST, enrich_sales
 from optcost.operators.dedup import COPIES, count_copies, duplicate_groups
 from optcost.operators.joins import broadcast_if_small
+from optcost.session import shared_folder
 from optcost.operators.spread import replicate
 from optcost.operators.stats import exact_median
 from optcost.plans.costing_job import COSTED_ROWS_CTE, costed_rows
@@ -66,12 +67,13 @@ def quarantine_invalid_sales(sales: DataFrame) -> DataFrame:
 
 
 def run_quarantine_invalid_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine the rejected lines: write them beside the costed output and return them."""
-    from optcost.session import shared_folder
+    """Run the costing job with the rejected lines written beside its output, and return these."""
+    from optcost.plans.costing_job import run_costing_job
 
-    out = shared_folder(spark, "quarantine")
-    quarantine_invalid_sales(tables.sales(spark, tables_dir)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    out = shared_folder(spark, "costing-job")
+    rejected = f"{out}/quarantine"
+    run_costing_job(tables.sales(spark, tables_dir), tables.costs(spark, tables_dir), [f"{out}/costed"], quarantine=rejected)
+    return spark.read.parquet(rejected)
 
 
 QUARANTINE_INVALID_SALES_SQL = f"""

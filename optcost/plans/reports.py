@@ -239,21 +239,22 @@ ranked AS (
 SELECT brand, rank, Options_Code, profit FROM ranked WHERE rank <= 10"""
 
 
-#: Decimal places of a margin that decide ties in margin ranks.
-MARGIN_TIE_DIGITS = 9
+def _exact_sum(column: str) -> F.Column:
+    return F.sum(F.col(column).cast("decimal(20,6)")).cast("decimal(20,6)")
 
 
 def margin_rank_in_model(costed: DataFrame) -> DataFrame:
     """Per (model code, option): revenue, profit, margin and the margin's rank within the model.
 
-    Options whose margins agree to ``MARGIN_TIE_DIGITS`` decimal places share
-    a rank: floating-point sums of equal ratios (for instance every line at
-    the flat fallback share) may differ in their last bits.
+    Ranks compare the ratios of exact decimal sums.  Floating-point sums of
+    equal ratios (for instance every line at the flat fallback share) may
+    differ in their last bits and would not tie.
     """
-    agg = costed.groupBy(S.MODEL_CODE, S.OPTIONS_CODE).agg(revenue_sum(), profit_sum())
+    exact = (_exact_sum(S.PROFIT) / F.nullif(_exact_sum(S.SALES_PRICE), F.lit(0))).alias("_exact_margin")
+    agg = costed.groupBy(S.MODEL_CODE, S.OPTIONS_CODE).agg(revenue_sum(), profit_sum(), exact)
     agg = agg.withColumn("margin", F.col("profit") / F.col("revenue"))
-    order = Window.partitionBy(S.MODEL_CODE).orderBy(F.round(F.col("margin"), MARGIN_TIE_DIGITS).desc())
-    return agg.withColumn("margin_rank", F.rank().over(order).cast("int"))
+    order = Window.partitionBy(S.MODEL_CODE).orderBy(F.col("_exact_margin").desc())
+    return agg.withColumn("margin_rank", F.rank().over(order).cast("int")).drop("_exact_margin")
 
 
 def run_margin_rank_in_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -99,6 +99,23 @@ def local_path(path: str) -> str:
     return os.path.abspath(path)
 
 
+_STAGED: list[str] = []
+
+
+def release_staged(spark: SparkSession) -> int:
+    """Delete the copies that :func:`stage` made in this process; returns how many.
+
+    Call it once the results that read them have been written or collected.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    released = len(_STAGED)
+    while _STAGED:
+        path = hadoop(_STAGED.pop())
+        path.getFileSystem(conf).delete(path, True)
+    return released
+
+
 def stage(df, purpose: str):
     """Write ``df`` as Parquet under the shared folder and return it read back.
 
@@ -109,5 +126,6 @@ def stage(df, purpose: str):
     """
     spark = df.sparkSession
     path = shared_folder(spark, purpose)
+    _STAGED.append(path)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -1,20 +1,17 @@
 """Drop re-delivered sales lines from a stream, keeping each sale's first landing.
 
 A re-delivery repeats a sale in every column but ``Loaded_At`` and may come
-days later, in a later micro-batch or in the same one.  Each batch keeps,
-per sale, its earliest landing in the batch, drops sales already seen, and
-records the new ones in a versioned table of seen sales.  Seen sales older
-than ``horizon`` before the newest landing are forgotten, which bounds the
-kept state by event time; the horizon must exceed the longest re-delivery
-delay.
+days or years later, in a later micro-batch or in the same one.  Each batch
+keeps, per sale, its earliest landing in the batch, drops sales already seen,
+and adds the new ones to the seen sales.  These are stored by date of sale,
+and a batch reads only the dates it holds sales of; so its work is bound by
+event time, nothing is forgotten, and nothing stored is ever rewritten.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,13 +19,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from optcost import schema as S
 from optcost.streaming.sales_stream import BATCH_ID
-from optcost.streaming.versioned import VersionedTable
-
-#: How long a sale is remembered after its first landing.
-HORIZON = timedelta(days=60)
 
 SALE_KEYS = [c for c in S.SALES_COLUMNS if c != S.LOADED_AT]
 
+#: Partition of the seen sales: the date of sale, or this text for sales without one.
+SOLD_ON = "sold_on"
+NO_DATE = "none"
+
 
 def _key_match(keys: Sequence[str], prefix: str) -> F.Column:
     cond = None
@@ -56,31 +53,30 @@ def start_first_arrival_dedup(
     checkpoint: str,
     keys: Sequence[str] = tuple(SALE_KEYS),
     time_col: str = S.LOADED_AT,
-    horizon: timedelta = HORIZON,
+    event_col: str = S.SOLD_AT,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the deduplicating query; each batch's new sales go to ``out_root/batch_id=<id>``."""
+    """Start the deduplicating query; each batch's new sales go to ``out_root/batch_id=<id>``.
+
+    ``event_col`` is one of ``keys``.  A batch that is run again after a stop
+    replaces its own output and its own part of the seen sales.
+    """
     keys = list(keys)
-    schema = T.StructType([stream.schema[k] for k in keys] + [stream.schema[time_col]])
-    state = VersionedTable(state_root, schema)
+    sold_on = F.coalesce(F.to_date(event_col).cast("string"), F.lit(NO_DATE))
+    stored = [stream.schema[k] for k in keys]
+    state_schema = T.StructType([*stored, T.StructField(BATCH_ID, T.LongType()), T.StructField(SOLD_ON, T.StringType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        seen = state.read(spark, batch_id - 1)
-        if seen is None and batch_id > 0:
-            latest = state.latest_version(spark)
-            if latest is not None and latest < batch_id:
-                seen = state.read(spark, latest)
-        new = first_arrivals(batch, seen, keys, time_col).persist(StorageLevel.MEMORY_AND_DISK)
-        new.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/{BATCH_ID}={batch_id}")
-        remembered = new.select(*keys, time_col)
-        if seen is not None:
-            remembered = seen.unionByName(remembered)
-        newest = remembered.agg(F.max(time_col)).first()[0]
-        if newest is not None:
-            remembered = remembered.filter(F.col(time_col) >= F.lit(newest - horizon))
-        state.write(remembered, batch_id)
-        new.unpersist()
+        seen = None
+        if batch_id > 0:
+            dates = [r[0] for r in batch.select(sold_on).distinct().collect()]
+            seen = spark.read.schema(state_schema).parquet(state_root)
+            seen = seen.where((F.col(BATCH_ID) < batch_id) & F.col(SOLD_ON).isin(dates))
+        out = f"{out_root.rstrip('/')}/{BATCH_ID}={batch_id}"
+        first_arrivals(batch, seen, keys, time_col).write.mode("overwrite").parquet(out)
+        new = spark.read.schema(batch.schema).parquet(out).select(*keys, sold_on.alias(SOLD_ON))
+        new.write.mode("overwrite").partitionBy(SOLD_ON).parquet(f"{state_root.rstrip('/')}/{BATCH_ID}={batch_id}")
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     if available_now:

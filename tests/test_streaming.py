@@ -85,6 +85,22 @@ def test_first_arrival_keeps_earliest_landing(spark, source, tmp_path):
     assert_same_rows(spark_rows(got), spark_rows(want.select(*got.columns)))
 
 
+def test_redelivery_after_months_is_dropped(spark, tmp_path):
+    sale = ("v1", "A", "K410", 10.0, "d1", "m1", T0)
+    folder = tmp_path / "late"
+    for i, days in enumerate((0, 1, 90)):
+        rows = [(*sale, T0 + timedelta(days=days))] + [("v2", "B", None, 5.0 + i, None, None, None, T0 + timedelta(days=days))]
+        spark.createDataFrame(rows, SALES_SCHEMA).coalesce(1).write.parquet(str(folder / f"{i}"))
+    out = str(tmp_path / "out")
+    first_arrival.start_first_arrival_dedup(
+        _stream(spark, f"{folder}/*"), out, str(tmp_path / "state"), str(tmp_path / "ck")
+    ).awaitTermination()
+    got = spark.read.parquet(out)
+    assert got.count() == 4
+    landed = got.where("VIN = 'v1'").select(F.unix_timestamp("Loaded_At")).collect()
+    assert [r[0] for r in landed] == [int(T0.timestamp())]
+
+
 def test_hourly_windows_and_vin_totals(spark, source, costs, tmp_path):
     log = str(tmp_path / "hourly")
     ss.start_upsert_log(ss.hourly_profit(_stream(spark, source), costs), log, str(tmp_path / "ck1")).awaitTermination()
