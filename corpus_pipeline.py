@@ -46,8 +46,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deal the documents into 16 shards of nearly equal bytes."""
-    return shard_by_bytes(docs).select("doc.*", "shard", "slot")
+    """Deal the documents into 16 shards of nearly equal bytes; columns named shard or slot are replaced."""
+    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c.lower() not in ("shard", "slot")]
+    return shard_by_bytes(docs).select(*kept, "shard", "slot")
 
 
 STAGES = [
