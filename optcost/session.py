@@ -102,18 +102,23 @@ def local_path(path: str) -> str:
 _STAGED: list[str] = []
 
 
-def release_staged(spark: SparkSession) -> int:
-    """Delete the copies that :func:`stage` made in this process; returns how many.
+def staged_paths() -> list[str]:
+    """Folders of the copies that :func:`stage` made in this process and that were not released."""
+    return list(_STAGED)
+
+
+def release_staged(spark: SparkSession, paths: list[str] | None = None) -> int:
+    """Delete copies that :func:`stage` made in this process (all unless ``paths`` names some); returns how many.
 
     Call it once the results that read them have been written or collected.
     """
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    released = len(_STAGED)
-    while _STAGED:
-        path = hadoop(_STAGED.pop())
-        path.getFileSystem(conf).delete(path, True)
-    return released
+    chosen = [p for p in _STAGED if paths is None or p in paths]
+    for path in chosen:
+        hadoop(path).getFileSystem(conf).delete(hadoop(path), True)
+        _STAGED.remove(path)
+    return len(chosen)
 
 
 def stage(df, purpose: str):
