@@ -7,6 +7,9 @@ target weights and dealt into shards.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,20 +19,46 @@ from optcost.llm.mixing import mix_sources
 from optcost.llm.sharding import shard_by_bytes
 from optcost.llm.simhash import group_near_duplicates
 from optcost.llm.texts import text_key
-from optcost.session import stage
+from optcost.session import release_staged, stage, staged_paths
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+_scratch: list[str] = []
+
+
+def tidy(apply: Stage) -> Stage:
+    """Delete the intermediate copies of the stage before, whose result has been written by now.
+
+    Copies that ``docs`` still reads, because its rows were not written, stay.
+    """
+
+    @wraps(apply)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        read = "\n".join(docs.inputFiles()) if _scratch else ""
+        release_staged(spark, [p for p in _scratch if p.rsplit("/", 1)[-1] not in read])
+        before = set(staged_paths())
+        result = apply(spark, docs, sf_dir)
+        _scratch[:] = [p for p in staged_paths() if p not in before or p in _scratch]
+        return result
+
+    return run_stage
+
 
 
+@tidy
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those between two languages."""
     found = identify_language(docs, learn_dictionaries(docs.select("text", "lang")))
     return found.where("accepted").select("doc.*")
 
 
+@tidy
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group."""
     return group_near_duplicates(docs).where("stays").select("doc.*")
 
 
+@tidy
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which at least one word in 20 is benchmark text."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
@@ -40,11 +69,13 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return rows.join(dropped, same, "left_anti").select("doc.*")
 
 
+@tidy
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and leave out documents so that the sources reach their target weights."""
     return mix_sources(docs)
 
 
+@tidy
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Deal the documents into 16 shards of nearly equal bytes; columns named shard or slot are replaced."""
     kept = [F.col("doc")[c].alias(c) for c in docs.columns if c.lower() not in ("shard", "slot")]
