@@ -44,7 +44,6 @@ def tidy(apply: Stage) -> Stage:
     return run_stage
 
 
-
 @tidy
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those between two languages."""
