@@ -71,7 +71,8 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     )
     removed = stage(removed.select(F.col("id").alias("r_id"), F.col("text_hash").alias("r_hash"), "removed"), "repeated-lines")
     rows = docs.select(F.struct("*").alias("doc"), *identity)
-    joined = rows.join(removed, F.col("id").eqNullSafe(F.col("r_id")) & (F.col("text_hash") == F.col("r_hash")), "left")
+    # The lists grow with the documents, so they are never sent to every task.
+    joined = rows.join(removed.hint("merge"), F.col("id").eqNullSafe(F.col("r_id")) & (F.col("text_hash") == F.col("r_hash")), "left")
     return joined.select(
         "doc",
         F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(without_lines(F.col("doc.text"), F.col("removed"))).alias("text"),
