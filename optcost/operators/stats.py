@@ -7,8 +7,9 @@ Here the median is found by selection in two passes:
 1. per group, the count and an approximate bracket ``[lo, hi]`` around the
    middle ranks (``percentile_approx``: rank error at most n / accuracy,
    and the bracket is widened by three times that);
-2. per group, how many values fall below ``lo``, and a rank window over only
-   the values inside the bracket, about 6n / accuracy of them.
+2. per group, how many values fall below ``lo``, and running counts over only
+   the distinct values inside the bracket, so a value that most rows share is
+   one row of the window.
 
 The middle values are then picked by their exact rank.
 """
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from optcost.operators.joins import broadcast_if_small
+from optcost.session import stage
 
 ACCURACY = 10_000
 
@@ -59,17 +61,19 @@ def exact_median(
     )
     stats = stats.select(*group, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
     stats = broadcast_if_small(stats)
-    tagged = _null_safe_join(vals, stats, group, "_s_")
-    below = tagged.filter(F.col("_v") < F.col("_lo")).groupBy(*group).agg(F.count(F.lit(1)).alias("_below"))
+    distinct = stage(vals.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c")), "value-counts")
+    tagged = _null_safe_join(distinct, stats, group, "_s_")
+    below = tagged.filter(F.col("_v") < F.col("_lo")).groupBy(*group).agg(F.sum("_c").alias("_below"))
     candidates = tagged.filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    order = Window.partitionBy(*group).orderBy("_v")
-    ranked = candidates.withColumn("_r", F.row_number().over(order))
+    upto = Window.partitionBy(*group).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = candidates.withColumn("_r", F.sum("_c").over(upto))
     below = below.select(*[F.col(g).alias("_b_" + g) for g in group], "_below")
     with_below = ranked.join(broadcast_if_small(below), _eq_all(group, "_b_"), "left")
-    pos = F.col("_r") + F.coalesce(F.col("_below"), F.lit(0))
+    last = F.col("_r") + F.coalesce(F.col("_below"), F.lit(0))
+    first = last - F.col("_c") + 1
     k1 = F.floor((F.col("_n") + 1) / 2)
     k2 = F.ceil((F.col("_n") + 1) / 2)
-    picked = with_below.filter((pos == k1) | (pos == k2))
+    picked = with_below.filter(k1.between(first, last) | k2.between(first, last))
     return picked.groupBy(*group).agg(F.avg("_v").alias(out))
 
 

@@ -10,10 +10,12 @@ on every run.
 from __future__ import annotations
 
 import logging
+from bisect import bisect_left
 from datetime import datetime, timezone
+from itertools import accumulate
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optcost import schema as S
@@ -56,14 +58,12 @@ def run_approx_profit_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 def heavy_hitter_options(costed: DataFrame, threshold: float = 0.01) -> DataFrame:
     """Option codes holding at least ``threshold`` of the costed lines, with their share.
 
-    Counts are exact: a grouped count combines map-side, and its output has
-    one row per option code, so the grand total is a window over that small
-    table rather than a second pass over the lines.
+    Counts are exact: a grouped count combines map-side, and the grand total is
+    one sum over the staged counts rather than a second pass over the lines.
     """
-    per_option = costed.groupBy(S.OPTIONS_CODE).agg(F.count(F.lit(1)).alias("_n"))
-    shares = per_option.select(
-        S.OPTIONS_CODE, (F.col("_n") / F.sum("_n").over(Window.partitionBy())).alias("share_est")
-    )
+    per_option = stage(costed.groupBy(S.OPTIONS_CODE).agg(F.count(F.lit(1)).alias("_n")), "option-counts")
+    total = per_option.agg(F.sum("_n")).first()[0]
+    shares = per_option.select(S.OPTIONS_CODE, (F.col("_n") / F.lit(total).cast("long")).alias("share_est"))
     return shares.filter(F.col(S.OPTIONS_CODE).isNotNull() & (F.col("share_est") >= threshold))
 
 
@@ -141,14 +141,23 @@ def option_price_segments(costed: DataFrame, k: int = 4) -> DataFrame:
 def _values_at(points: DataFrame, col: str, positions: list[int]) -> list[float]:
     """Values at 1-based positions of the ascending order of ``col``.
 
-    The window is global, but it runs over the points table, which holds one
-    row per option code (a catalog dimension), not over sales lines.
+    The points are sorted across partitions; the row count of each partition
+    tells which one holds a position, and at which place.
     """
-    order = Window.orderBy(F.col(col), F.col(S.OPTIONS_CODE))
-    ranked = points.select(col, F.row_number().over(order).alias("_pos"))
-    rows = ranked.filter(F.col("_pos").isin(positions)).collect()
-    by_pos = {int(r["_pos"]): float(r[col]) for r in rows}
-    return [by_pos[p] for p in positions]
+    placed = stage(
+        points.repartitionByRange(col, S.OPTIONS_CODE)
+        .sortWithinPartitions(col, S.OPTIONS_CODE)
+        .select(col, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_id")),
+        "sorted-points",
+    )
+    parts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("n"), F.min("_id").alias("first")).orderBy("_part").collect()
+    ends = list(accumulate(r["n"] for r in parts))
+    ids = []
+    for position in positions:
+        part = bisect_left(ends, position)
+        ids.append(parts[part]["first"] + position - 1 - (ends[part] - parts[part]["n"]))
+    by_id = {r["_id"]: float(r[col]) for r in placed.filter(F.col("_id").isin(ids)).select("_id", col).collect()}
+    return [by_id[i] for i in ids]
 
 
 def run_option_price_segments(spark: SparkSession, tables_dir: str) -> DataFrame:

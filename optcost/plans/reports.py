@@ -18,6 +18,7 @@ from optcost.operators.costing import COST_ROW_FOUND, EXACT_COST
 from optcost.operators.joins import broadcast_if_small
 from optcost.operators.lookup import vehicle_line_join
 from optcost.plans.costing_job import COSTED_ROWS_CTE, costed_rows
+from optcost.session import stage
 from optcost.sources import tables
 
 
@@ -393,10 +394,13 @@ def profit_by_dealer(costed: DataFrame) -> DataFrame:
     """Per dealer code: lines, revenue, cost, profit and the dealer's share of all revenue.
 
     Dealers are skewed (a few sell most lines); the grouped sums combine
-    map-side, and the grand total is a window over the per-dealer table.
+    map-side, and the grand total is one sum over the staged per-dealer table.
     """
-    agg = costed.groupBy(S.DEALER_CODE).agg(lines_count(), revenue_sum(), cost_sum(), profit_sum())
-    return agg.withColumn("revenue_share", F.col("revenue") / F.sum("revenue").over(Window.partitionBy()))
+    dealers = stage(
+        costed.groupBy(S.DEALER_CODE).agg(lines_count(), revenue_sum(), cost_sum(), profit_sum()), "dealer-totals"
+    )
+    total = dealers.agg(F.sum("revenue")).first()[0]
+    return dealers.withColumn("revenue_share", F.col("revenue") / F.lit(total).cast("double"))
 
 
 def run_profit_by_dealer(spark: SparkSession, tables_dir: str) -> DataFrame:
