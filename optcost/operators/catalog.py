@@ -7,11 +7,10 @@
   next revision.  The "next revision time" is a running maximum over the
   key's revisions in reverse time order, computed block-wise by time so a
   key with a very long history is never sorted whole in one task.
-* ``asof_cost``: an as-of join of sales lines to the intervals.  Sales and
-  interval starts of a key are merged into one time line and each sale
-  takes the latest interval started at or before it (again a block-wise
-  running maximum), so there is no pairing of every sale with every
-  interval of its key.
+* ``asof_cost``: an as-of join of sales lines to the intervals.  Each
+  interval is listed under the periods of time it covers, so a sale meets
+  only its key's intervals of its own period.  Sales are never sorted by
+  time or gathered by key.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from optcost import schema as S
 from optcost.operators.dedup import dedup_keep_first
+from optcost.operators.joins import broadcast_if_small
 from optcost.operators.ordered import running
 
 #: Time width of one block of a key's history, in microseconds (30 days).
@@ -115,36 +115,29 @@ def asof_cost(
 
     Keys match case-sensitively with null equal to null.  Null when no
     interval covers the time, when the time is null, or when the interval's
-    cost is null.  The row count is kept.
+    cost is null.  The row count is kept, as intervals of a key never overlap.
+
+    ``rows`` is read twice: first for the periods of ``block_micros`` that it
+    has times in, so that an open interval is listed under no others.
     """
-    cols = rows.columns
-    timed = rows.filter(F.col(time_col).isNotNull())
-    untimed = rows.filter(F.col(time_col).isNull())
-    events_rows = timed.select(
-        *[F.col(c) for c in cols],
-        F.col(option_col).alias("_g_opt"),
-        F.col(model_col).alias("_g_model"),
-        (F.unix_micros(F.col(time_col)) * 2 + 1).alias("_t"),
-        F.lit(None).cast("struct<f:bigint,to:bigint,cost:double>").alias("_iv"),
-    )
-    events_iv = intervals.select(
-        *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in cols],
-        F.col(S.OPTIONS_CODE).alias("_g_opt"),
-        F.col(S.MODEL).alias("_g_model"),
-        (F.unix_micros(F.col("valid_from")) * 2).alias("_t"),
-        F.struct(
-            F.unix_micros(F.col("valid_from")).alias("f"),
-            F.unix_micros(F.col("valid_to")).alias("to"),
-            F.col(S.MATERIAL_COST).alias("cost"),
-        ).alias("_iv"),
-    ).withColumn("_is_iv", F.lit(True))
-    events = events_rows.withColumn("_is_iv", F.lit(False)).unionByName(events_iv)
-    # a row and an interval never share ``_t`` (odd versus even), and intervals of
-    # one key have distinct start times, so ``_t`` orders every key's time line
-    scanned = running(events, ["_g_opt", "_g_model"], "_t", F.col("_iv"), "_cur", how="max", inclusive=True, block_rows=2 * block_micros)
-    t = F.unix_micros(F.col(time_col))
-    covered = F.col("_cur").isNotNull() & (F.col("_cur.to").isNull() | (F.col("_cur.to") > t))
-    matched = scanned.filter(~F.col("_is_iv")).select(
-        *[F.col(c) for c in cols], F.when(covered, F.col("_cur.cost")).alias(out)
+
+    def period(time: F.Column) -> F.Column:
+        return F.floor(F.unix_micros(time) / F.lit(block_micros))
+
+    time = F.col(time_col)
+    in_use = sorted(r[0] for r in rows.where(time.isNotNull()).select(period(time)).distinct().collect())
+    first, last = period(F.col("valid_from")), period(F.col("valid_to"))
+    covered = F.filter(F.lit(in_use).cast("array<bigint>"), lambda p: (p >= first) & (last.isNull() | (p <= last)))
+    costs = intervals.select(
+        F.col(S.OPTIONS_CODE).alias("_i_opt"),
+        F.col(S.MODEL).alias("_i_model"),
+        F.col("valid_from").alias("_i_from"),
+        F.col("valid_to").alias("_i_to"),
+        F.col(S.MATERIAL_COST).alias("_i_cost"),
+        F.explode(covered).alias("_i_period"),
     )
-    return matched.unionByName(untimed.withColumn(out, F.lit(None).cast("double")))
+    match = F.col(option_col).eqNullSafe(F.col("_i_opt")) & F.col(model_col).eqNullSafe(F.col("_i_model"))
+    match &= (period(time) == F.col("_i_period")) & (F.col("_i_from") <= time)
+    match &= F.col("_i_to").isNull() | (F.col("_i_to") > time)
+    joined = rows.join(broadcast_if_small(costs), match, "left")
+    return joined.select(*rows.columns, F.col("_i_cost").alias(out))

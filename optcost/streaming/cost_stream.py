@@ -1,82 +1,34 @@
 """Keep the cost catalog current from a change-log stream that arrives out of time order.
 
-The catalog state holds, per key, its cost, whether it is present, and the
-effect time and id of the last revision applied.  A deleted key stays as a
-tombstone, so an older 'set' arriving later cannot bring it back.  Each
-micro-batch reduces its revisions to the last one per key (one
-aggregation), then a full outer join with the previous state keeps, per
-key, whichever is later by (effect time, revision id).  State versions are
-written per batch, so a retried batch has the same effect.
+The catalog is stored as its starting rows and the changes merged into it.
+Each micro-batch adds its last revision per key to the changes, in a folder
+of its own that is replaced if the batch runs again; so a batch costs what it
+holds, however large the catalog has grown.  Reading the catalog takes the
+last change of every key by effect time and id.  As deletions are kept too,
+an older 'set' that arrives later cannot bring a key back.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from optcost import schema as S
-from optcost.operators.catalog import last_revisions, starting_catalog
-from optcost.streaming.versioned import VersionedTable
-
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField(S.OPTIONS_CODE, T.StringType()),
-        T.StructField(S.MODEL, T.StringType()),
-        T.StructField(S.MATERIAL_COST, T.DoubleType()),
-        T.StructField("present", T.BooleanType()),
-        T.StructField("last_at", T.TimestampType()),
-        T.StructField("last_id", T.LongType()),
-    ]
-)
-
-
-def initial_state(costs: DataFrame) -> DataFrame:
-    """Keep-first catalog rows, present, with no revision applied yet."""
-    return starting_catalog(costs).select(
-        *S.LOOKUP_COLUMNS,
-        F.lit(True).alias("present"),
-        F.lit(None).cast("timestamp").alias("last_at"),
-        F.lit(None).cast("long").alias("last_id"),
-    )
-
-
-def merge_revisions(state: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The state after ``revisions``: per key, the later of the state and the batch's last revision."""
-    last = last_revisions(revisions).select(
-        F.col(S.OPTIONS_CODE).alias("_r_opt"), F.col(S.MODEL).alias("_r_model"), "_last"
-    )
-    cond = F.col(S.OPTIONS_CODE).eqNullSafe(F.col("_r_opt")) & F.col(S.MODEL).eqNullSafe(F.col("_r_model"))
-    joined = state.join(last, cond, "full_outer")
-    newer = F.col("_last").isNotNull() & (
-        F.col("present").isNull()
-        | F.col("last_at").isNull()
-        | (F.struct(F.col("_last")[S.REVISED_AT], F.col("_last")[S.REVISION_ID]) > F.struct(F.col("last_at"), F.col("last_id")))
-    )
-    return joined.select(
-        F.when(newer, F.col("_r_opt")).otherwise(F.col(S.OPTIONS_CODE)).alias(S.OPTIONS_CODE),
-        F.when(newer, F.col("_r_model")).otherwise(F.col(S.MODEL)).alias(S.MODEL),
-        F.when(newer, F.col("_last")[S.MATERIAL_COST]).otherwise(F.col(S.MATERIAL_COST)).alias(S.MATERIAL_COST),
-        F.when(newer, F.col("_last")[S.CHANGE] == F.lit("set")).otherwise(F.col("present")).alias("present"),
-        F.when(newer, F.col("_last")[S.REVISED_AT]).otherwise(F.col("last_at")).alias("last_at"),
-        F.when(newer, F.col("_last")[S.REVISION_ID]).otherwise(F.col("last_id")).alias("last_id"),
-    )
+from optcost.operators.catalog import apply_revisions, last_revisions, starting_catalog
+from optcost.streaming.sales_stream import BATCH_ID
 
 
 def start_cost_upsert(
     revisions: DataFrame, costs: DataFrame, state_root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Start merging the change-log stream into the versioned catalog state."""
-    state = VersionedTable(state_root, STATE_SCHEMA)
+    """Start merging the change-log stream into the catalog stored under ``state_root``."""
+    root = state_root.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = state.read(spark, batch_id - 1)
-        if previous is None:
-            latest = state.latest_version(spark)
-            previous = state.read(spark, latest) if latest is not None and latest < batch_id else initial_state(costs)
-        state.write(merge_revisions(previous, batch), batch_id)
+        if batch_id == 0:
+            starting_catalog(costs).write.mode("overwrite").parquet(f"{root}/start")
+        last = last_revisions(batch).select(*S.COST_KEYS, "_last.*")
+        last.write.mode("overwrite").parquet(f"{root}/changes/{BATCH_ID}={batch_id}")
 
     writer = revisions.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     if available_now:
@@ -85,8 +37,6 @@ def start_cost_upsert(
 
 
 def current_catalog(spark: SparkSession, state_root: str) -> DataFrame:
-    """The catalog as of the latest batch: present keys with their cost and last change."""
-    latest = VersionedTable(state_root, STATE_SCHEMA).latest(spark)
-    if latest is None:
-        raise ValueError(f"no catalog state under {state_root}")
-    return latest.filter(F.col("present")).select(*S.LOOKUP_COLUMNS, F.col("last_at").alias("last_change"))
+    """The catalog as of the latest batch: its keys with their cost and last change."""
+    root = state_root.rstrip("/")
+    return apply_revisions(spark.read.parquet(f"{root}/start"), spark.read.parquet(f"{root}/changes"))
