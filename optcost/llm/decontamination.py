@@ -14,6 +14,7 @@ from optcost.session import stage
 
 WINDOW = 13
 _CHUNK_BYTES = 1 << 20
+_SPREAD = 16  # tasks among which the phrases of one common word are dealt
 
 
 def _lists(flat: np.ndarray, counts: np.ndarray) -> pa.Array:
@@ -81,7 +82,10 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 3) -> DataFra
     vocabulary = stage(words.select("word").distinct(), "benchmark-words")
     counted = index.select(F.explode("term").alias("word")).groupBy("word").count()
     rarest = Window.partitionBy("phrase").orderBy("count", "word", "offset")
-    ranked = words.join(vocabulary.join(counted, "word", "left").na.fill(0, ["count"]), "word")
+    counts = vocabulary.join(counted, "word", "left").na.fill(0, ["count"])
+    counts = counts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_SPREAD - 1))))
+    dealt = words.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(_SPREAD)).cast("int"))
+    ranked = dealt.join(counts, ["word", "part"])
     anchors = ranked.withColumn("rank", F.row_number().over(rarest)).where("rank <= 2")
     anchors = stage(anchors.select("phrase", F.xxhash64("phrase").alias("phrase_id"), "offset", "word", "rank"), "anchors")
     postings = index.select("id", "text_hash", F.explode(F.arrays_zip("term", "at")).alias("p")).select(
