@@ -87,18 +87,18 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 3) -> DataFra
     dealt = words.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(_SPREAD)).cast("int"))
     ranked = dealt.join(counts, ["word", "part"])
     anchors = ranked.withColumn("rank", F.row_number().over(rarest)).where("rank <= 2")
-    anchors = stage(anchors.select("phrase", F.xxhash64("phrase").alias("phrase_id"), "offset", "word", "rank"), "anchors")
+    ranks = F.least(F.size("phrase"), F.lit(2)).alias("ranks")
+    anchors = stage(anchors.select("phrase", F.xxhash64("phrase").alias("phrase_id"), "offset", "word", "rank", ranks), "anchors")
     postings = index.select("id", "text_hash", F.explode(F.arrays_zip("term", "at")).alias("p")).select(
         "id", "text_hash", F.col("p.term").alias("word"), F.col("p.at").alias("at")
     )
     starts = stage(
-        postings.join(anchors.drop("phrase"), "word").select("id", "text_hash", "phrase_id", "rank", (F.col("at") - F.col("offset")).alias("start")),
+        postings.join(anchors.drop("phrase"), "word").select("id", "text_hash", "phrase_id", "rank", "ranks", (F.col("at") - F.col("offset")).alias("start")),
         "anchor-places",
     )
     near = F.explode(F.sequence(F.col("start") - slop, F.col("start") + slop)).alias("start")
     second = starts.where("rank = 2").select("id", "text_hash", "phrase_id", near, F.col("start").alias("second_start"))
-    single = anchors.groupBy("phrase_id").agg(F.max("rank").alias("ranks"))
-    first = starts.where("rank = 1").join(single, "phrase_id")
+    first = starts.where("rank = 1")
     keys = first["id"].eqNullSafe(second["id"]) & (first["text_hash"] == second["text_hash"])
     keys &= (first["phrase_id"] == second["phrase_id"]) & (first["start"] == second["start"])
     paired = first.join(second, keys, "left").where("ranks = 1 OR second_start IS NOT NULL")
