@@ -14,7 +14,14 @@ from optcost.llm.texts import WORD_BYTES, WordHasher, slices, text_buffer
 from optcost.session import stage
 
 CLASSES = 16
+DIGITS = 4  # of a word's hash, in base 16, that tell it from the others of its class
 END = 1  # stands for the end of a text among word hashes; its class is 0
+KINDS = 5  # of features, see contexts()
+ROWS = KINDS << 16  # of weights: each kind has its own 65,536
+PARTS = 16
+RATE, CAUTION = 2.0, 20.0
+_STEP = 1 << 14
+_ONES = np.ones(CLASSES, np.float32)
 BLOCK_BYTES = 16 << 20
 _CHUNK_BYTES = 1 << 20
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.int64)
@@ -32,14 +39,23 @@ def word_classes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return 1 + (last * 31 + before * 7) % 1009 % (CLASSES - 1)
 
 
-def histories(classes: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
-    """The classes of the three tokens before each token as one number; 0 stands for those before the text."""
-    place = np.arange(len(classes)) - np.repeat(np.cumsum(n_tokens) - n_tokens, n_tokens)
-    code = np.zeros(len(classes), np.int64)
-    for back in (3, 2, 1):
-        earlier = np.concatenate([np.zeros(back, np.int64), classes])[: len(classes)]
-        code = code * CLASSES + np.where(place >= back, earlier, 0)
-    return code
+def contexts(words: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
+    """Hashed features of the words before each token, one row per kind: the last one, two and three words,
+    and skip features that leave out the nearest or the middle one.  0 stands for words before the text."""
+    place = np.arange(len(words)) - np.repeat(np.cumsum(n_tokens) - n_tokens, n_tokens)
+    short = (words.view(np.uint64) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+    one, two, three = (
+        np.where(place >= back, np.concatenate([np.zeros(back, np.uint32), short])[: len(short)], np.uint32(0)) for back in (1, 2, 3)
+    )
+    pair = one * np.uint32(0x9E3779B1) + two
+    kinds = [one, pair, pair * np.uint32(0x85EBCA77) + three, two, one * np.uint32(0x165667B1) + three]
+    return np.stack([(x ^ x >> np.uint32(15)) * np.uint32(0x2545F491 + 2 * k) for k, x in enumerate(kinds)])
+
+
+def leaves(words: np.ndarray, classes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Class and hash digits of each word as one number; unknown words of a class share the digits 0."""
+    digits = (words.view(np.uint64) >> np.uint64(64 - 4 * DIGITS)).astype(np.int64)
+    return classes.astype(np.int64) * CLASSES**DIGITS + np.where(known, digits, 0)
 
 
 def encode_blocks(docs: DataFrame) -> DataFrame:
@@ -86,79 +102,99 @@ def encode_blocks(docs: DataFrame) -> DataFrame:
     return docs.select("id", "training", "text").mapInArrow(encode, schema)
 
 
-def count_histories(blocks: DataFrame) -> DataFrame:
-    """How often each class follows each history in training texts: (history, class, n), at most CLASSES ** 4 rows."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(CLASSES**4, np.int64)
-        for batch in batches:
-            for i in range(batch.num_rows):
-                training, n_tokens, token, classes = (batch.column(c)[i].values.to_numpy(zero_copy_only=False) for c in range(4))
-                followed = classes[token].astype(np.int64)
-                code = histories(followed, n_tokens) * CLASSES + followed
-                cells += np.bincount(code[np.repeat(training.astype(bool), n_tokens)], minlength=len(cells))
-        used = np.flatnonzero(cells)
-        columns = [pa.array(used // CLASSES), pa.array(used % CLASSES), pa.array(cells[used])]
-        yield pa.RecordBatch.from_arrays(columns, ["history", "class", "n"])
-
-    counted = blocks.select("training", "n_tokens", "token", "class").mapInArrow(count, "history long, class long, n long")
-    return counted.groupBy("history", "class").agg(F.sum("n").alias("n"))
-
-
-def features(history: np.ndarray, buckets: int) -> np.ndarray:
-    """Hashed features of each history, one row of bucket numbers each: n-grams of the last one, two and three
-    classes, and skip features that leave out the nearest or the middle one."""
-    one, two, three = history % CLASSES, history // CLASSES % CLASSES, history // CLASSES**2
-    parts = [one * 0, one, one + CLASSES * two, history, two, three, one + CLASSES * three, two + CLASSES * three]
-    with np.errstate(over="ignore"):
-        mixed = [(p + 1 + (k << 32)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) for k, p in enumerate(parts)]
-    return np.stack([(m >> np.uint64(40)) % np.uint64(buckets) for m in mixed], axis=1).astype(np.int64)
+class Tree:
+    """Softmax over the classes, then over the words of a class, told apart by one hash digit after another.
 
+    Each choice is a softmax over 16 branches.  Its logits are the log masses
+    of the branches (smoothed word counts) plus one row of ``weights`` for
+    each feature of the preceding words, found by hashing feature and choice.
+    """
 
-def log_softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Natural log probability of every class for each row of features."""
-    logits = weights[rows].sum(axis=1)
-    logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
-
-
-def train_classes(counts: DataFrame, buckets: int = 8192, updates: int = 30, rate: float = 0.3) -> np.ndarray:
-    """Fit the softmax over classes to :func:`count_histories`, which hold all that the gradient depends on.
-
-    For each update the tasks work out the gradient of their histories and the
-    driver adds up these arrays of fixed size and takes an Adam step.
+    def __init__(self, masses: np.ndarray, weights: np.ndarray | None = None):
+        self.masses, self.priors = masses, []
+        for _ in range(DIGITS + 1):
+            with np.errstate(divide="ignore"):
+                self.priors.insert(0, np.log(masses.reshape(-1, CLASSES)).astype(np.float32))
+            masses = masses.reshape(-1, CLASSES).sum(axis=1)
+        self.open = [np.isfinite(p).sum(axis=1) > 1 for p in self.priors]
+        self.weights = np.zeros((ROWS, CLASSES), np.float32) if weights is None else weights
+
+    def log_probability(self, features: np.ndarray, leaf: np.ndarray, visits: np.ndarray | None = None) -> np.ndarray:
+        """Natural log probability of each leaf after its features; with ``visits`` (tokens per row), also learn from them."""
+        found = np.zeros(len(leaf))
+        for first in range(0, len(leaf), _STEP):
+            part = slice(first, first + _STEP)
+            for level in range(DIGITS + 1):
+                branch = leaf[part] >> 4 * (DIGITS - level)
+                at = np.flatnonzero(self.open[level][branch >> 4])
+                node, digit = branch[at] >> 4, branch[at] & 15
+                mixed = (node + (level << 20)).astype(np.uint32) * np.uint32(0x9E3779B1)
+                rows = ((features[:, part].take(at, axis=1) ^ mixed) * np.uint32(0x2C1B3C6D) >> np.uint32(16)).astype(np.uint16)
+                logits = self.priors[level].take(node, axis=0)
+                for kind, row in enumerate(rows):
+                    logits += self.weights[kind << 16 : kind + 1 << 16].take(row, axis=0)
+                logits -= logits[np.arange(len(at)), digit][:, None]
+                np.exp(np.minimum(logits, 80, out=logits), out=logits)
+                total = logits @ _ONES
+                found[first + at] -= np.log(total)
+                if visits is not None and len(at):
+                    logits /= -total[:, None]
+                    logits[np.arange(len(at)), digit] += 1
+                    self._learn(rows, logits, visits)
+        return found
+
+    def _learn(self, rows: np.ndarray, errors: np.ndarray, visits: np.ndarray) -> None:
+        """Move each row by its mean error, in steps that shrink as its visits grow."""
+        cells = self.weights.reshape(-1)
+        for kind, row in enumerate(rows):
+            row = row.astype(np.int64) + (kind << 16)
+            np.add.at(visits, row, np.float32(1))
+            steps = errors * (RATE / (visits.take(row) + CAUTION)).astype(np.float32)[:, None]
+            np.add.at(cells, (row[:, None] * CLASSES + np.arange(CLASSES)).reshape(-1), steps.reshape(-1))
+
+
+def count_leaves(counts: DataFrame) -> np.ndarray:
+    """Smoothed training count of every leaf: half a token more for each word, and for the unknown ones of a class."""
+    leaf = F.col("class") * CLASSES**DIGITS + F.shiftrightunsigned("word", 64 - 4 * DIGITS)
+    found = counts.groupBy(leaf.alias("leaf")).agg((F.sum("n") + 0.5 * F.count("*")).alias("mass")).toArrow()
+    masses = np.zeros(CLASSES ** (DIGITS + 1))
+    masses[:: CLASSES**DIGITS] = 0.5
+    masses[found.column("leaf").to_numpy()] += found.column("mass").to_numpy()
+    return masses
+
+
+def train(blocks: DataFrame, masses: np.ndarray) -> np.ndarray:
+    """Weights of a :class:`Tree` after one pass over all training texts.
+
+    Every task learns from its own blocks.  The results are averaged in Spark,
+    each row by how many tokens a task has seen for it.
     """
-    context = counts.sparkSession.sparkContext
-    by_history = stage(
-        counts.groupBy("history").agg(F.map_from_entries(F.collect_list(F.struct("class", "n"))).alias("followed"))
-        .select("history", F.transform(F.sequence(F.lit(0), F.lit(CLASSES - 1)), lambda c: F.coalesce(F.try_element_at("followed", c.cast("long")), F.lit(0))).alias("n")),
-        "history-counts",
-    )
-    total = by_history.agg(F.sum(F.aggregate("n", F.lit(0).cast("long"), lambda a, x: a + x))).first()[0]
-    weights = np.zeros((buckets, CLASSES))
-    if not total:
-        return weights
-    mean, square = np.zeros_like(weights), np.zeros_like(weights)
-    for update in range(1, updates + 1):
-        shared = context.broadcast(weights)
-
-        def gradient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            slope = np.zeros((buckets, CLASSES))
-            for batch in batches:
-                rows = features(batch.column(0).to_numpy(), buckets)
-                n = batch.column(1).flatten().to_numpy().reshape(-1, CLASSES)
-                error = n - n.sum(axis=1, keepdims=True) * np.exp(log_softmax(shared.value, rows))
-                for k in range(rows.shape[1]):
-                    np.add.at(slope, rows[:, k], error)
-            yield pa.RecordBatch.from_arrays([pa.array([slope.tobytes()])], ["slope"])
-
-        parts = by_history.mapInArrow(gradient, "slope binary").collect()
-        slope = sum(np.frombuffer(p["slope"]) for p in parts).reshape(weights.shape) / total
-        mean, square = 0.8 * mean + 0.2 * slope, 0.99 * square + 0.01 * slope**2
-        step = (mean / (1 - 0.8**update)) / (np.sqrt(square / (1 - 0.99**update)) + 1e-6)
-        weights = weights + rate / np.sqrt(update) * step
-        shared.destroy()
-    return weights
+    context = blocks.sparkSession.sparkContext
+    shared = context.broadcast(masses)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, visits = Tree(shared.value), np.zeros(ROWS, np.float32)
+        for batch in batches:
+            for i in range(batch.num_rows):
+                training, n_tokens, token, word, classes = (c[i].values.to_numpy(zero_copy_only=False) for c in batch.columns)
+                used = np.repeat(training.astype(bool), n_tokens)
+                leaf = leaves(word, classes, np.True_)[token[used]]
+                tree.log_probability(contexts(word[token], n_tokens)[:, used], leaf, visits)
+        sums = np.concatenate([tree.weights * visits[:, None], visits[:, None]], axis=1)
+        rows = [x.tobytes() for x in np.split(sums, PARTS)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array(rows, pa.binary())], ["part", "sums"])
+
+    def add(parts: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_buffer(), np.float32) for x in parts.column("sums"))
+        return pa.table({"part": parts.column("part")[:1], "sums": pa.array([total.tobytes()], pa.binary())})
+
+    texts = blocks.select("training", "n_tokens", "token", "word", "class").coalesce(context.defaultParallelism)
+    learned = texts.mapInArrow(learn, "part int, sums binary").groupBy("part").applyInArrow(add, "part int, sums binary").collect()
+    sums = np.zeros((PARTS, ROWS // PARTS, CLASSES + 1), np.float32)
+    for part, found in learned:
+        sums[part] = np.frombuffer(found, np.float32).reshape(sums.shape[1:])
+    sums = sums.reshape(-1, CLASSES + 1)
+    return sums[:, :-1] / np.maximum(sums[:, -1:], 1)
 
 
 def count_totals(counts: DataFrame) -> np.ndarray:
@@ -172,9 +208,11 @@ def count_totals(counts: DataFrame) -> np.ndarray:
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """Log10 probability of each whole text under a model learned from the rows of ``docs`` where ``training`` holds.
 
-    The probability of a token is that of its class after the three classes
-    before it (a maximum-entropy model with hashed n-gram and skip features)
-    times that of the word within its class, from smoothed counts.  Returns
+    The probability of a token is that of its class times that of the word
+    within its class, both from maximum-entropy models with hashed n-gram and
+    skip features of the three words before it (see :class:`Tree`).  Words of
+    a class with the same hash digits share their place in the model, and
+    their smoothed counts divide its probability.  Returns
     one row per row of ``docs`` (doc_id, text): ``doc_id``, ``training``,
     ``n_tokens`` (words and one end), ``n_known`` (seen in training),
     ``train_tokens``, ``base_score`` (smoothed word counts alone) and
@@ -191,25 +229,25 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     words = words.select("block", "nth", F.col("w.word").alias("word"), F.col("w.class").alias("class"), F.col("w.count").alias("count"))
     counts = stage(words.where("count > 0").groupBy("word", "class").agg(F.sum("count").alias("n")), "word-counts")
     totals = count_totals(counts)
-    weights = train_classes(count_histories(blocks))
+    masses = count_leaves(counts)
+    weights = train(blocks, masses)
     answers = words.select("block", "nth", "word").join(counts.select("word", "n"), "word").select(
         F.col("block").alias("b"), "nth", "n"
     )
-    shared = docs.sparkSession.sparkContext.broadcast((totals, weights))
+    shared = docs.sparkSession.sparkContext.broadcast((totals, masses, weights))
 
     def score(block: pa.Table, answer: pa.Table) -> pa.Table:
-        (class_tokens, class_words), weights = shared.value
+        (class_tokens, class_words), masses, weights = shared.value
         if not block.num_rows:
             return pa.table({n: pa.array([], t) for n, t in zip(names, types)})
-        row = {n: block.column(n).chunk(0)[0].values for n in ("id", "training", "n_tokens", "token", "class")}
-        n_tokens, token, classes = (row[n].to_numpy() for n in ("n_tokens", "token", "class"))
+        row = {n: block.column(n).chunk(0)[0].values for n in ("id", "training", "n_tokens", "token", "word", "class")}
+        n_tokens, token, words, classes = (row[n].to_numpy() for n in ("n_tokens", "token", "word", "class"))
         count = np.zeros(len(classes), np.int64)
         count[answer.column("nth").to_numpy()] = answer.column("n").to_numpy()
         base = np.log10((count + 0.5) / (class_tokens.sum() + 0.5 * (class_words.sum() + 1)))
-        within = np.log10((count + 0.5) / (class_tokens + 0.5 * (class_words + 1))[classes])
-        followed = classes[token].astype(np.int64)
-        known, place = np.unique(histories(followed, n_tokens), return_inverse=True)
-        after = log_softmax(weights, features(known, len(weights))) / np.log(10)
+        leaf = leaves(words, classes, count > 0)
+        within = np.log10((count + 0.5) / masses[leaf])
+        after = Tree(masses, weights).log_probability(contexts(words[token], n_tokens), leaf[token]) / np.log(10)
         starts = np.cumsum(n_tokens) - n_tokens
         columns = [
             row["id"],
@@ -218,7 +256,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             np.add.reduceat((count > 0).astype(np.int64)[token], starts),
             np.full(len(n_tokens), class_tokens.sum()),
             np.add.reduceat(base[token], starts),
-            np.add.reduceat(within[token] + after[place, followed], starts),
+            np.add.reduceat(within[token] + after, starts),
         ]
         return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names)
 
@@ -226,5 +264,5 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     names = ["doc_id", "training", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     schema = f"doc_id {kind.simpleString()}, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     types = [to_arrow_type(kind), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-    documents = blocks.select("block", "id", "training", "n_tokens", "token", "class")
+    documents = blocks.select("block", "id", "training", "n_tokens", "token", "word", "class")
     return documents.groupBy("block").cogroup(answers.groupBy("b")).applyInArrow(score, schema)
