@@ -1,4 +1,4 @@
-"""Remove passages of three or more lines that an earlier document already has."""
+"""Remove passages of three or more lines or sentences that an earlier document already has."""
 
 from __future__ import annotations
 
@@ -9,13 +9,30 @@ from optcost.llm.texts import let, text_key
 from optcost.session import stage
 
 WINDOW = 3
+LONG = 100  # characters; longer lines are cut
+# Where they are cut: after sentences, and where these are long too, after their clauses.
+CUTS = [r"(?<=[.!?]\s)(?=\S)|(?<=[。！？])(?=\S)", r"(?<=[,;:|]\s)(?=\S)|(?<=[，；：、])(?=\S)"]
+
+
+def pieces(text: Column) -> Column:
+    """The lines of a text, long ones cut at points that only their content sets: structs of ``line`` (number) and ``piece``."""
+
+    def cut(line: Column) -> Column:
+        parts = F.array(line)
+        for at in CUTS:
+            parts = F.flatten(F.transform(parts, lambda p: F.when(F.length(p) > LONG, F.split(p, at)).otherwise(F.array(p))))
+        return parts
+
+    return F.flatten(
+        F.transform(F.split(text, "\n"), lambda line, i: F.transform(cut(line), lambda p: F.struct(i.alias("line"), p.alias("piece"))))
+    )
 
 
 def line_windows(text: Column) -> Column:
-    """Hashes of all overlapping windows of three lines: structs of h1, h2, ``places`` (line numbers) and ``nth``.
+    """Hashes of all overlapping windows of three :func:`pieces`: structs of h1, h2, ``places`` (their numbers) and ``nth``.
 
-    Lines without a word are skipped and white space around lines does not
-    count.  A text of one or two such lines is one shorter window.
+    Pieces without a word are skipped and white space around them does not
+    count.  A text of one or two such pieces is one shorter window.
     """
 
     def of(lines: Column) -> Column:
@@ -32,30 +49,38 @@ def line_windows(text: Column) -> Column:
         return F.when(F.size(lines) > 0, F.transform(starts, window))
 
     numbered = F.transform(
-        F.split(text, "\n"), lambda line, i: F.struct(i.alias("at"), F.regexp_replace(line, r"^\s+|\s+$", "").alias("line"))
+        pieces(text), lambda p, i: F.struct(i.alias("at"), F.regexp_replace(p["piece"], r"^\s+|\s+$", "").alias("line"))
     )
     return let(F.filter(numbered, lambda x: x["line"] != ""), of)
 
 
-def without_lines(text: Column, removed: Column) -> Column:
-    """``text`` without the lines whose numbers are in ``removed``."""
+def without_pieces(text: Column, removed: Column) -> Column:
+    """``text`` without the pieces whose numbers are in ``removed``; lines of which nothing is left go whole."""
+
+    def joined(kept: Column) -> Column:
+        def with_break(p: Column, i: Column) -> Column:
+            return F.when(p["line"] != F.get(kept, i - 1)["line"], F.concat(F.lit("\n"), p["piece"])).otherwise(p["piece"])
+
+        return F.array_join(F.transform(kept, with_break), "")
 
-    def rest(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+    def rest(parts: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), removed)
+        return let(F.transform(numbers, lambda i: F.get(parts, i)), joined)
 
-    return let(F.split(text, "\n"), rest)
+    return let(pieces(text), rest)
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
     """Remove repeated passages; one row per row of ``docs``.
 
-    Every window of three consecutive lines is looked up among the windows of
-    all documents.  Its first occurrence, by doc_id, then text hash and
-    place, stays; the lines that later ones cover are removed.  Occurrences
-    that overlap the first one stay, so a repeated single line is thinned out
-    and never lost.  Returns ``doc`` (the row, as a struct, unchanged),
-    ``text`` (what is left; null for null) and ``n_removed`` (lines).  Null
+    Lines of over 100 characters are first cut into sentences and clauses, so
+    that passages within them are found too.  Every window of three
+    consecutive pieces is looked up among the windows of all documents.  Its
+    first occurrence, by doc_id, then text hash and place, stays; the pieces
+    that later ones cover are removed.  Occurrences that overlap the first one
+    stay, so a repeated single line is thinned out and never lost.  Returns
+    ``doc`` (the row, as a struct, unchanged), ``text`` (what is left; null
+    for null) and ``n_removed`` (pieces: lines, or parts of long ones).  Null
     ids come last.  Rows that repeat both id and text are one document and
     get the same result.
     """
@@ -75,6 +100,6 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     joined = rows.join(removed.hint("merge"), F.col("id").eqNullSafe(F.col("r_id")) & (F.col("text_hash") == F.col("r_hash")), "left")
     return joined.select(
         "doc",
-        F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(without_lines(F.col("doc.text"), F.col("removed"))).alias("text"),
+        F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(without_pieces(F.col("doc.text"), F.col("removed"))).alias("text"),
         F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"),
     )
