@@ -28,13 +28,15 @@ STRONG = {
 WEAK = {
     "id": re.compile(r"""(?<![A-Za-z0-9_])(?:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""", re.A | re.I),
     "key": re.compile(r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])[A-Za-z0-9+/]{24,}={0,2}"),
+    # What "assign" leaves out because the value is short or broken by other characters.
+    "short": re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[^\s"'<>,;]+""", re.A | re.I),
     "endpoint": re.compile(r"(?:https?|wss?|ftp|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s\"'<>]+"),
 }
 
 KINDS = [*STRONG, *WEAK]
 
 # What each found kind can stand for when parts are linked.
-ROLES = {"access": "id", "id": "id", "assign": "key", "hex": "key", "key": "key", "endpoint": "endpoint"}
+ROLES = {"access": "id", "id": "id", "assign": "key", "hex": "key", "key": "key", "short": "key", "endpoint": "endpoint"}
 
 Span = tuple[int, int, str]
 
