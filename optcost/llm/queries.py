@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +12,15 @@ from optcost.llm.decontamination import find_contamination
 from optcost.llm.language import identify_language, learn_dictionaries
 from optcost.llm.linededup import dedup_lines
 from optcost.llm.maxent import score_texts
+from optcost.llm.manifest import fold_proof, leaf_digest, prove_rows
 from optcost.llm.mixing import plan_mix
 from optcost.llm.quality import rate_quality
 from optcost.llm.sharding import shard_by_bytes
 from optcost.llm.simhash import group_near_duplicates
+from optcost.llm.tokens import count_tokens
 from optcost.llm.warc import archive_pages, describe_records, read_records
+from optcost.llm.whitening import fit_whitening, to_fixed_point
+from optcost.session import stage
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -103,3 +109,43 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated", "n_near",
     )
+
+
+UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def document_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A proof for every document that it belongs to the corpus, tried on altered copies of a third of them."""
+    docs = _table(spark, sf_dir, "documents")
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, leaf_digest(*fields, F.translate("text", UPPER, LOWER)))
+    leaves = docs.select("doc_id", "lang", leaf_digest(*fields, F.col("text")).alias("leaf"), altered.alias("altered"))
+    proven = prove_rows(leaves, "lang", "doc_id", "leaf", ["doc_id", "altered"])
+    siblings = F.array_join(F.transform("proof", lambda side: F.concat(side["left"], side["right"])), "")
+    folded = proven.select(
+        "kept.doc_id", F.col("digest").alias("leaf"), "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+        fold_proof(F.coalesce("kept.altered", "digest"), F.col("proof")).alias("folded_root"),
+    )
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The number of byte-level BPE tokens of every document, and whether it exceeds 512."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return count_tokens(_table(spark, sf_dir, "documents"), tokenizer).withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's places on the 32 main axes, one row each."""
+    vectors = _table(spark, sf_dir, "embeddings").select("vec_id", to_fixed_point(F.col("embedding")).alias("x")).where("x IS NOT NULL")
+    vectors = stage(vectors, "vectors")
+    model = fit_whitening(vectors, "x", components=32)
+    if model is None:
+        columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], columns)
+    explained = F.array(*[F.lit(float(share)) for share in model.explained])
+    placed = vectors.select("vec_id", model.apply("x").alias("place"))
+    return placed.select("vec_id", "place.deviation", F.posexplode("place.whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+    )
