@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -15,22 +16,23 @@ from tokenizers import Regex, Tokenizer, normalizers
 
 from optcost.session import stage
 
-COMMON = 100_000  # pre-tokens at most whose counts every task gets
+COMMON = 500_000  # pre-tokens at most whose counts every task gets
 _PART = 1 << 20  # characters of a text that are split at a time
 _FLUSH = 1 << 19  # distinct pre-tokens that a task holds before it hands them on
 
 
-def _only(kind: str) -> str:
-    """All characters of a Unicode class as ranges for a pattern, as the tokenizer's own library knows them."""
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+def _only(kind: str, last: int) -> str:
+    """The characters of a Unicode class up to ``last`` as ranges for a pattern, as the tokenizer's own library knows them."""
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, last + 1)]))
     found = np.array([ord(c) for c in normalizers.Replace(Regex(rf"[^{kind}]+"), "").normalize_str(every)])
     breaks = np.flatnonzero(np.diff(found) != 1)
     starts, ends = found[[0, *breaks + 1]], found[[*breaks, -1]]
     return "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in zip(starts, ends))
 
 
-def _pattern(letters: str, numbers: str, spaces: str) -> str:
-    """The pre-token pattern of byte-level tokenizers, over the given classes of characters."""
+def _pattern(last: int) -> str:
+    """The pre-token pattern of byte-level tokenizers for texts of characters up to ``last``."""
+    letters, numbers, spaces = (_only(kind, last) for kind in (r"\p{L}", r"\p{N}", r"\s"))
     return (
         f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{spaces}{letters}{numbers}]+"
         f"|[{spaces}]+(?![^{spaces}])|[{spaces}]+"
@@ -49,8 +51,10 @@ class Splitter:
             raise ValueError("added tokens that depend on their surroundings are not supported")
         names = sorted((re.escape(token["content"]) for token in added), key=len, reverse=True)
         self.added = re.compile("|".join(names) or r"(?!)")
-        self.plain = re.compile(_pattern("A-Za-z", "0-9", r" \t-\r")).findall
-        self.any = re.compile(_pattern(*map(_only, (r"\p{L}", r"\p{N}", r"\s")))).findall
+        # Patterns are several times slower with classes that go beyond 16 bits.
+        self.usual = re.compile(_pattern(0xFFFF)).findall
+        self.any = re.compile(_pattern(0x10FFFF)).findall
+        self.beyond = re.compile("[\U00010000-\U0010ffff]").search
         # A space after a word always starts a pre-token.
         self.cut = re.compile(r"(?<=[^\s\x1c-\x1f\x85]) ")
 
@@ -68,7 +72,7 @@ class Splitter:
         """The pre-tokens of a text without its added tokens, in lists of bounded size."""
         for piece in self.added.split(text):
             for part in self.parts(piece):
-                yield (self.plain if part.isascii() else self.any)(part)
+                yield (self.any if self.beyond(part) else self.usual)(part)
 
 
 def _vocabulary(splitter: Splitter):
@@ -97,6 +101,7 @@ def _pieces(tokenizer):
     """For mapInArrow over (token, n): adds the number of tokens in each pre-token."""
 
     def run(batches):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         encode = Tokenizer.from_str(tokenizer.value)
         encode.no_truncation()
         encode.no_padding()
@@ -138,15 +143,28 @@ def _frequencies(splitter: Splitter, schema: list[str]):
     return run
 
 
+def _least_frequency(pieces: DataFrame, most: int) -> float:
+    """A frequency that at most ``most`` pre-tokens reach, and nearly so many where there are more."""
+    scale = 16  # steps a doubling
+    steps = pieces.groupBy(F.ceil(F.log2("n") * scale).alias("step")).agg(F.count("*").alias("tokens"), F.min("n").alias("n"))
+    least = float("inf")
+    for step in steps.sort(F.desc("step")).collect():
+        most -= step["tokens"]
+        if most < 0:
+            break
+        least = step["n"]
+    return least
+
+
 def count_tokens(docs: DataFrame, tokenizer: str, id: str = "doc_id", common: int = COMMON) -> DataFrame:
     """The number of tokens of every whole text, by the byte-level BPE tokenizer in the JSON file ``tokenizer``.
 
     Such a tokenizer first splits a text into pre-tokens, of which there are
     far fewer different ones than occurrences.  Each different one is encoded
     once; its number of tokens is then joined to the pre-tokens of the texts
-    and summed.  Pre-tokens that make up more than one in ``common`` of all
-    occurrences go to every task (there can be no more than ``common`` of
-    them); the others are rare, so the shuffle that joins them has no hot key.
+    and summed.  The most frequent ones, at most ``common``, go to every task;
+    each of the others makes up less than one in ``common`` of all
+    occurrences, so the shuffle that joins them has no hot key.
 
     Returns ``id``, ``n_bytes`` (UTF-8) and ``n_tokens`` for every row; rows
     that repeat are counted separately and null texts are empty.  No token is
@@ -157,8 +175,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, id: str = "doc_id", common: in
     splitter, shared = Splitter(content), docs.sparkSession.sparkContext.broadcast(content)
     seen = docs.select("text").mapInArrow(_vocabulary(splitter), "token string, n long").groupBy("token").agg(F.sum("n").alias("n"))
     pieces = stage(seen.mapInArrow(_pieces(shared), "token string, n long, pieces long"), "pre-tokens")
-    total = pieces.agg(F.sum("n")).first()[0] or 0
-    often = F.col("n") * common > total
+    often = F.col("n") >= _least_frequency(pieces, common)
     frequent = F.broadcast(pieces.where(often).select("token", "pieces"))
 
     texts = docs.select(
