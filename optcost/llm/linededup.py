@@ -1,105 +1,145 @@
-"""Remove passages of three or more lines or sentences that an earlier document already has."""
+"""Remove passages that an earlier document already has, however either text breaks its lines."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from optcost.llm.texts import let, text_key
+from optcost.llm.texts import WORD_BYTES, WordHasher, slices, text_buffer
 from optcost.session import stage
 
-WINDOW = 3
-LONG = 100  # characters; longer lines are cut
-# Where they are cut: after sentences, and where these are long too, after their clauses.
-CUTS = [r"(?<=[.!?]\s)(?=\S)|(?<=[。！？])(?=\S)", r"(?<=[,;:|]\s)(?=\S)|(?<=[，；：、])(?=\S)"]
+WINDOW = 3  # lines
+NEAR = 2  # words on each side that decide whether a line ends
+LEAST_WORDS = 25  # of a passage that is removed
+_SLICE_BYTES = 16 << 20
+_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
-def pieces(text: Column) -> Column:
-    """The lines of a text, long ones cut at points that only their content sets: structs of ``line`` (number) and ``piece``."""
+class Lines:
+    """The texts of a buffer set anew in lines that depend on their words only.
 
-    def cut(line: Column) -> Column:
-        parts = F.array(line)
-        for at in CUTS:
-            parts = F.flatten(F.transform(parts, lambda p: F.when(F.length(p) > LONG, F.split(p, at)).otherwise(F.array(p))))
-        return parts
-
-    return F.flatten(
-        F.transform(F.split(text, "\n"), lambda line, i: F.transform(cut(line), lambda p: F.struct(i.alias("line"), p.alias("piece"))))
-    )
-
-
-def line_windows(text: Column) -> Column:
-    """Hashes of all overlapping windows of three :func:`pieces`: structs of h1, h2, ``places`` (their numbers) and ``nth``.
-
-    Pieces without a word are skipped and white space around them does not
-    count.  A text of one or two such pieces is one shorter window.
+    A line ends after each word whose hash is the least among its neighbours,
+    two on each side, and at the end of the text: about every fifth word.
     """
 
-    def of(lines: Column) -> Column:
-        def window(i: Column) -> Column:
-            parts = [F.get(lines, i + k) for k in range(WINDOW)]
-            return F.struct(
-                F.xxhash64(*[p["line"] for p in parts]).alias("h1"),
-                F.xxhash64(F.lit(1), *[p["line"] for p in parts]).alias("h2"),
-                F.array_compact(F.array(*[p["at"] for p in parts])).alias("places"),
-                i.alias("nth"),
-            )
-
-        starts = F.sequence(F.lit(0), F.greatest(F.size(lines) - WINDOW, F.lit(0)))
-        return F.when(F.size(lines) > 0, F.transform(starts, window))
-
-    numbered = F.transform(
-        pieces(text), lambda p, i: F.struct(i.alias("at"), F.regexp_replace(p["piece"], r"^\s+|\s+$", "").alias("line"))
-    )
-    return let(F.filter(numbered, lambda x: x["line"] != ""), of)
-
-
-def without_pieces(text: Column, removed: Column) -> Column:
-    """``text`` without the pieces whose numbers are in ``removed``; lines of which nothing is left go whole."""
-
-    def joined(kept: Column) -> Column:
-        def with_break(p: Column, i: Column) -> Column:
-            return F.when(p["line"] != F.get(kept, i - 1)["line"], F.concat(F.lit("\n"), p["piece"])).otherwise(p["piece"])
-
-        return F.array_join(F.transform(kept, with_break), "")
-
-    def rest(parts: Column) -> Column:
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), removed)
-        return let(F.transform(numbers, lambda i: F.get(parts, i)), joined)
-
-    return let(pieces(text), rest)
+    def __init__(self, hasher: WordHasher, data: np.ndarray, offsets: np.ndarray):
+        words, counts, self.starts, self.ends = hasher.words(data, offsets)
+        self.first_word = np.concatenate([[0], np.cumsum(counts)])  # of each text, and the number of all
+        text = np.repeat(np.arange(len(counts)), counts)
+        last = np.ones(len(words), bool)
+        for k in range(1, NEAR + 1):
+            other = text[k:] != text[:-k]
+            last[k:] &= other | (words[k:] < words[:-k])
+            last[:-k] &= other | (words[:-k] <= words[k:])
+        last[self.first_word[1:][counts > 0] - 1] = True
+        self.line_ends = np.flatnonzero(last) + 1  # as places among the words
+        self.line_starts = np.concatenate([[0], self.line_ends[:-1]]).astype(np.int64)[: len(self.line_ends)]
+        self.first_line = np.searchsorted(self.line_starts, self.first_word)
+        self.text = text[self.line_starts] if len(text) else text
+        place = np.arange(len(words)) - np.repeat(self.line_starts, self.line_ends - self.line_starts)
+        weighted = words * ((place.astype(np.uint64) << np.uint64(1)) * _FACTORS[1] + np.uint64(1))
+        self.hashes = np.add.reduceat(weighted, self.line_starts) if len(words) else words
+
+    def windows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For all three lines in a row: their text, the first one's number in it, their hash, and whether the
+        same three stand earlier in the text, without an overlap."""
+        firsts = np.flatnonzero(self.text[: 1 - WINDOW] == self.text[WINDOW - 1 :])
+        mixed = sum((self.hashes[firsts + k] ^ (self.hashes[firsts + k] >> np.uint64(29))) * _FACTORS[k] for k in range(WINDOW))
+        mixed = (mixed ^ (mixed >> np.uint64(32))).view(np.int64) if len(firsts) else np.zeros(0, np.int64)
+        text, nth = self.text[firsts], firsts - self.first_line[self.text[firsts]]
+        order = np.lexsort([nth, mixed, text])
+        new = np.ones(len(order), bool)
+        new[1:] = (np.diff(text[order]) != 0) | (np.diff(mixed[order]) != 0)
+        earliest = nth[order][np.flatnonzero(new)[np.cumsum(new) - 1]] if len(order) else nth
+        again = np.zeros(len(order), bool)
+        again[order] = nth[order] >= earliest + WINDOW
+        return text, nth, mixed, again
+
+    def passages(self, i: int, removed: np.ndarray) -> list[tuple[int, int]]:
+        """The stretches of words, first and last + 1, that the windows ``removed`` of text ``i`` cover, short ones left out."""
+        lines = self.first_line[i] + np.unique(removed[:, None] + np.arange(WINDOW))
+        breaks = np.flatnonzero(np.diff(lines) > 1)
+        firsts, lasts = self.line_starts[lines[[0, *breaks + 1]]], self.line_ends[lines[[*breaks, -1]]]
+        return [(int(a), int(b)) for a, b in zip(firsts, lasts) if b - a >= LEAST_WORDS]
+
+    def without(self, i: int, data: np.ndarray, begin: int, end: int, removed: np.ndarray) -> tuple[str, int]:
+        """Text ``i``, which is ``data[begin:end]``, without the passages that ``removed`` covers, and their number of words."""
+        kept, at, words = [], begin, 0
+        for first, last in self.passages(i, removed):
+            before = self.ends[first - 1] if first > self.first_word[i] else begin
+            after = self.starts[last] if last < self.first_word[i + 1] else end
+            # Of the white space on both sides, the part with a line break stays.
+            gap = data[self.ends[last - 1] : after]
+            kept += [data[at:before], gap if 10 in gap else data[before : self.starts[first]]]
+            at, words = after, words + last - first
+        kept.append(data[at:end])
+        return b"".join(part.tobytes() for part in kept).decode(), words
+
+
+def _windows(schema: list[str]):
+    """For mapInArrow over (id, text_hash, text): all windows of the texts."""
+
+    def run(batches):
+        hasher = WordHasher(WORD_BYTES)
+        for batch in batches:
+            data, offsets = text_buffer(batch["text"])
+            rows = batch.drop_columns(["text"])
+            for first, last in slices(offsets, _SLICE_BYTES):
+                text, *found = Lines(hasher, data, offsets[first : last + 1]).windows()
+                yield pa.record_batch([*rows.take(pa.array(text + first)).columns, *map(pa.array, found)], schema)
+
+    return run
+
+
+@F.arrow_udf(StructType().add("text", "string").add("n_removed", "integer"))
+def _without(texts: pa.Array, removed: pa.Array) -> pa.Array:
+    hasher, rest, counts = WordHasher(WORD_BYTES), [], []
+    data, offsets = text_buffer(texts)
+    for first, last in slices(offsets, _SLICE_BYTES):
+        lines = Lines(hasher, data, offsets[first : last + 1])
+        for i in range(first, last):
+            found = removed[i].values
+            text, words = None, 0
+            if found is not None:
+                text, words = lines.without(i - first, data, offsets[i], offsets[i + 1], found.to_numpy())
+            rest.append(text)
+            counts.append(words)
+    return pa.StructArray.from_arrays([pa.array(rest, pa.string()), pa.array(counts, pa.int32())], ["text", "n_removed"])
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
-    """Remove repeated passages; one row per row of ``docs``.
-
-    Lines of over 100 characters are first cut into sentences and clauses, so
-    that passages within them are found too.  Every window of three
-    consecutive pieces is looked up among the windows of all documents.  Its
-    first occurrence, by doc_id, then text hash and place, stays; the pieces
-    that later ones cover are removed.  Occurrences that overlap the first one
-    stay, so a repeated single line is thinned out and never lost.  Returns
-    ``doc`` (the row, as a struct, unchanged), ``text`` (what is left; null
-    for null) and ``n_removed`` (pieces: lines, or parts of long ones).  Null
-    ids come last.  Rows that repeat both id and text are one document and
-    get the same result.
+    """Remove repeated passages of 25 words or more; one row per row of ``docs``.
+
+    Texts are first set in lines of about five words that depend on the words
+    alone, so that a passage gives the same lines wherever it stands and
+    however it was wrapped.  Every window of three consecutive lines is
+    looked up among those of all documents.  Where the document with the
+    smallest doc_id has it (nulls come last) it stays; elsewhere, and where
+    a document repeats itself, the lines it covers are removed if together
+    they hold at least 25 words.  The few words of a passage before its first
+    and after its last whole line stay.  A-Z and a-z count as equal.
+
+    Returns ``doc`` (the row, as a struct, unchanged), ``text`` (what is left;
+    null for null) and ``n_removed`` (words).  Rows with the same doc_id are
+    taken as versions of one document and lose nothing to each other; so are
+    rows without one.
     """
-    identity = [F.col("doc_id").alias("id"), text_key(F.col("text")).alias("text_hash")]
-    windows = docs.select(*identity, F.explode(line_windows(F.col("text"))).alias("w")).select("id", "text_hash", "w.*")
-    windows = stage(windows, "line-windows")
-    place = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash", "nth")
-    repeated = windows.groupBy("h1", "h2").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
-    same_doc = (F.col("id").eqNullSafe(F.col("first.id"))) & (F.col("text_hash") == F.col("first.text_hash"))
-    later = windows.join(repeated, ["h1", "h2"]).where(~same_doc | (F.col("nth") >= F.col("first.nth") + WINDOW))
-    removed = later.select("id", "text_hash", F.explode("places").alias("line")).groupBy("id", "text_hash").agg(
-        F.collect_set("line").alias("removed")
-    )
-    removed = stage(removed.select(F.col("id").alias("r_id"), F.col("text_hash").alias("r_hash"), "removed"), "repeated-lines")
+    identity = [F.col("doc_id").alias("id"), F.hash("text").alias("text_hash")]
+    texts = docs.select(*identity, "text")
+    schema = texts.drop("text").schema.add("nth", "long").add("window", "long").add("again", "boolean")
+    windows = texts.mapInArrow(_windows(schema.names), schema)
+    counted = windows.groupBy("window").agg(F.count("*").alias("n"), F.min("id").alias("first"))
+    repeated = stage(counted.where("n > 1").select("window", "first"), "repeated-windows")
+    later = windows.join(repeated, "window").where(F.col("again") | ~F.col("id").eqNullSafe(F.col("first")))
+    removed = later.groupBy(F.col("id").alias("r_id"), F.col("text_hash").alias("r_hash")).agg(F.collect_set("nth").alias("removed"))
     rows = docs.select(F.struct("*").alias("doc"), *identity)
     # The lists grow with the documents, so they are never sent to every task.
-    joined = rows.join(removed.hint("merge"), F.col("id").eqNullSafe(F.col("r_id")) & (F.col("text_hash") == F.col("r_hash")), "left")
-    return joined.select(
-        "doc",
-        F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(without_pieces(F.col("doc.text"), F.col("removed"))).alias("text"),
-        F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"),
+    same = F.col("id").eqNullSafe(F.col("r_id")) & (F.col("text_hash") == F.col("r_hash"))
+    joined = rows.join(removed.hint("merge"), same, "left")
+    changed = F.col("removed").isNotNull()
+    return joined.select("doc", changed.alias("changed"), _without(F.when(changed, F.col("doc.text")), "removed").alias("rest")).select(
+        "doc", F.when(F.col("changed"), F.col("rest.text")).otherwise(F.col("doc.text")).alias("text"), "rest.n_removed"
     )
