@@ -14,7 +14,6 @@ from bisect import bisect_left
 from datetime import datetime, timezone
 from itertools import accumulate
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,12 +115,8 @@ def option_price_segments(costed: DataFrame, k: int = 4) -> DataFrame:
     Initial centres are the points at the middles of k equal slices of the
     sorted points; segments are numbered by ascending final centre.
     """
-    points = (
-        costed.filter(F.col(S.OPTIONS_CODE).isNotNull())
-        .groupBy(S.OPTIONS_CODE)
-        .agg(F.log(F.avg(S.SALES_PRICE)).alias("x"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    means = costed.filter(F.col(S.OPTIONS_CODE).isNotNull()).groupBy(S.OPTIONS_CODE).agg(F.log(F.avg(S.SALES_PRICE)).alias("x"))
+    points = stage(means, "option-prices")
     n = points.count()
     if n == 0:
         return points.select(S.OPTIONS_CODE, "x", F.lit(0).alias("segment"), F.lit(0.0).alias("centre"))

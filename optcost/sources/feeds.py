@@ -101,14 +101,21 @@ def typed_sales_records(parsed: DataFrame, timestamps: bool = True) -> DataFrame
     the number the field spells, and the sale time is parsed as UTC (or kept
     as text with ``timestamps=False``).
     """
-    header = F.col("header")
+    return _typed(parsed.filter(_is_sales_file()), SALES_FILE_COLUMNS, timestamps)
 
+
+def typed_cost_records(parsed: DataFrame) -> DataFrame:
+    """Cost records as typed rows: file name, first line number and the three cost fields."""
+    return _typed(parsed.filter(_is_cost_file()), COST_FILE_COLUMNS)
+
+
+def _typed(parsed: DataFrame, names: list[str], timestamps: bool = True) -> DataFrame:
     def text(name: str) -> F.Column:
-        return field_value(F.col("fields"), _position(header, name))
+        return field_value(F.col("fields"), _position(F.col("header"), name))
 
     cols = [F.col(FILE_NAME), F.col(LINE_NO)]
-    for name in SALES_FILE_COLUMNS:
-        if name == S.SALES_PRICE:
+    for name in names:
+        if name in (S.SALES_PRICE, S.MATERIAL_COST):
             cols.append(parse_decimal(text(name)).alias(name))
         elif name == S.SOLD_AT and timestamps:
             cols.append(parse_utc_timestamp(text(name)).alias(name))

@@ -13,7 +13,7 @@ from optcost.sources.records import MISSING_TOKENS
 from optcost.sources.tables import feed_lines
 from tests.helpers import assert_same_rows, data_dir, spark_rows
 
-NUMBER = re.compile(r"^[ \t]*[+-]?[0-9]+(\.[0-9]+)?[ \t]*$")
+NUMBER = re.compile(r"^[ \t]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*$")
 
 
 def _records(lines):
@@ -59,13 +59,13 @@ def _brute_force(folder):
             else:
                 i = header.index(num_col)
                 v = fields[i]
-                missing = v in MISSING_TOKENS and not quoted[i]
+                missing = v in MISSING_TOKENS
                 if not missing and not NUMBER.match(v):
                     reason = "bad_number"
             if reason:
                 bad.append((name, nos[start - 1], reason, raw))
             elif base:
-                vals = [None if (f in MISSING_TOKENS and not q) else f for f, q in zip(fields, quoted)]
+                vals = [None if f in MISSING_TOKENS else f for f, q in zip(fields, quoted)]
                 row = dict(zip(header, vals))
                 price = row["Sales_Price"]
                 price = float(price.strip(" \t")) if price is not None and NUMBER.match(price) else None
