@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from optcost import schema as S
-from optcost.functions import INVALID_ID, MODEL_CODE_PATTERN, model_code, model_code_match, normalize_id
+from optcost.functions import INVALID_ID, MODEL_CODE_PATTERN, model_code, normalize_id
 
 
 def valid_id(col: str = S.VIN) -> F.Column:
@@ -33,11 +33,6 @@ def clean_vin(df: DataFrame, col: str = S.VIN) -> DataFrame:
     return filter_valid_ids(df.withColumn(col, normalize_id(col)), col)
 
 
-def with_normalized_id(df: DataFrame, col: str = S.VIN, out: str = "vin_norm") -> DataFrame:
-    """Add ``out``, the normalized form of ``col``, leaving ``col`` untouched."""
-    return df.withColumn(out, normalize_id(col))
-
-
 def filter_positive_price(df: DataFrame, col: str = S.SALES_PRICE) -> DataFrame:
     """Keep rows with a strictly positive price; zero, negative, null and NaN go.
 
@@ -63,13 +58,3 @@ def extract_model_code(
 ) -> DataFrame:
     """Add ``Model_Code``: the first model code found in the text, else the text itself."""
     return df.withColumn(out, model_code(text_col, pattern))
-
-
-def with_model_match(
-    df: DataFrame,
-    text_col: str = S.MODEL_TEXT,
-    out: str = "model_match",
-    pattern: str = MODEL_CODE_PATTERN,
-) -> DataFrame:
-    """Add the bare pattern match (null when the text holds no model code)."""
-    return df.withColumn(out, model_code_match(text_col, pattern))

@@ -61,12 +61,15 @@ def run_costing_job(
     destinations: Sequence[str],
     ratio: float = FALLBACK_RATIO,
     quarantine: str | None = None,
+    report: str | None = None,
 ) -> tuple[CostingRun, DataFrame | None]:
     """Run the costing job; return its report and the costed lines (None when stopped).
 
     No costed output is written when no line survives cleaning and deduplication.
     With ``quarantine``, every input line the job does not output is written
-    there as Parquet with the reason it was rejected.
+    there as Parquet with the reason it was rejected.  With ``report``, the
+    run's row counts, repeated lines removed among them, are written there as
+    JSON, also when the job stops.
     """
     distinct = stage(distinct_clean_sales(sales), "costing-distinct-sales")
     counts = distinct.agg(
@@ -74,6 +77,9 @@ def run_costing_job(
         F.count(F.lit(1)).alias("distinct"),
     ).first()
     run = CostingRun(rows_clean=int(counts["clean"]), rows_distinct=int(counts["distinct"]))
+    if report:
+        counted = {"rows_clean": run.rows_clean, "rows_distinct": run.rows_distinct, "duplicates_removed": run.duplicates_removed}
+        sales.sparkSession.createDataFrame([counted]).coalesce(1).write.mode("overwrite").json(report)
     log.info("costing job: removed %d repeated sales lines", run.duplicates_removed)
     if run.rows_distinct == 0:
         run.stopped_empty = True
@@ -101,6 +107,7 @@ def transform_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.sales(spark, tables_dir),
         tables.costs(spark, tables_dir),
         [f"{out}/local", f"{out}/store"],
+        report=f"{out}/report",
     )
     if costed is None:
         return spark.createDataFrame([], tables.sales(spark, tables_dir).schema).select(

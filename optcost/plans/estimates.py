@@ -14,16 +14,17 @@ from bisect import bisect_left
 from datetime import datetime, timezone
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from optcost import schema as S
 from optcost.functions.numeric import FALLBACK_RATIO, missing_to_null
 from optcost.operators.costing import EXACT_COST
+from optcost.operators.joins import broadcast_if_small
 from optcost.operators.lookup import vehicle_line_join
 from optcost.operators.models import HierarchicalCostModel, fit_cost_ratio, kmeans_1d, quantile_positions
 from optcost.plans.costing_job import COSTED_ROWS_CTE, costed_rows
-from optcost.session import stage
+from optcost.session import shared_folder, stage
 from optcost.sources import tables
 
 log = logging.getLogger(__name__)
@@ -76,20 +77,39 @@ FROM costed WHERE Options_Code IS NOT NULL GROUP BY Options_Code
 HAVING count(*) / (SELECT count(*) FROM costed) >= 0.01"""
 
 
-def stratified_sample(df: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """Keep each row independently with probability ``fraction``, reproducibly.
+#: Steps of a row's draw, from 0 to 1, at which a stratum's sample can end.
+DRAWS = 1_000_000
+
+
+def stratified_sample(df: DataFrame, stratum: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """Keep each row with probability ``fraction``, so that every stratum's share is near it, reproducibly.
 
     The draw is a 64-bit hash of the seed and the row's values, so the same
-    seed and rows give the same sample whatever the partitioning; every
-    stratum (model code) is sampled at the same rate.
+    seed and rows give the same sample whatever the partitioning.  Where
+    chance would leave a stratum of n rows more than three standard
+    deviations and one row off ``fraction * n``, its limit is moved to the
+    nearest draw within them.
     """
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
-    u = F.pmod(h, F.lit(1 << 52)).cast("double") / F.lit(float(1 << 52))
-    return df.filter(u < F.lit(float(fraction)))
+    draw = F.floor(F.pmod(F.xxhash64(F.lit(seed), *df.columns), F.lit(1 << 52)) * (DRAWS / (1 << 52))).cast("int")
+    limit = int(fraction * DRAWS)
+    drawn = df.withColumn("_draw", draw)
+    # Draws well above the limit only count towards a stratum's size.
+    counts = drawn.groupBy(stratum, F.least("_draw", F.lit(min(2 * limit, DRAWS))).alias("_draw")).agg(F.count("*").alias("n"))
+    rows = Window.partitionBy(stratum)
+    size = F.sum("n").over(rows)
+    spread = 3 * F.sqrt(size * fraction * (1 - fraction)) + 1
+    sums = counts.select(stratum, "_draw", F.sum("n").over(rows.orderBy("_draw")).alias("kept"), (size * fraction).alias("aim"), spread.alias("spread"))
+    end, low = F.col("_draw") + 1, F.col("aim") - F.col("spread")
+    highest = F.max(F.when(F.col("kept") <= F.col("aim") + F.col("spread"), end))
+    lowest = F.min(F.when((low > 0) & (F.col("kept") >= low), end))
+    within = F.greatest(F.least(F.lit(limit), F.coalesce(highest, F.lit(0))), lowest)
+    ends = sums.groupBy(F.col(stratum).alias("_stratum")).agg(within.alias("_end"))
+    joined = drawn.join(broadcast_if_small(ends), F.col(stratum).eqNullSafe(F.col("_stratum")))
+    return joined.where(F.col("_draw") < F.col("_end")).select(*df.columns)
 
 
 def run_stratified_sample_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stratified_sample(costed_rows(spark, tables_dir))
+    return stratified_sample(costed_rows(spark, tables_dir), S.MODEL_CODE)
 
 
 def cost_ratio_by_option(costed: DataFrame, fallback_ratio: float = FALLBACK_RATIO) -> DataFrame:
@@ -198,11 +218,7 @@ def run_learned_cost_estimate(spark: SparkSession, tables_dir: str) -> DataFrame
     predictions, errors = learned_cost_estimate(
         costed_rows(spark, tables_dir, keep_lookup=True), tables.vehicle_lines(spark, tables_dir)
     )
-    row = errors.first()
-    log.info(
-        "learned cost estimate: held-out MAE %.4f against %.4f for the flat share (%d rows)",
-        row["model_mae"] or float("nan"),
-        row["flat_mae"] or float("nan"),
-        row["held_out_rows"],
-    )
+    report = f"{shared_folder(spark, 'cost-estimate')}/held-out-errors"
+    errors.coalesce(1).write.json(report)
+    log.warning("learned cost estimate: held-out errors in %s", report)
     return predictions

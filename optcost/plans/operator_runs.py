@@ -179,8 +179,8 @@ DUPLICATE_COUNT_SQL = (
 
 
 def run_empty_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether cleaning and deduplication leave no sales line (the job then stops)."""
-    return dedup.empty_guard(dedup.dedup_rows(cleaning.clean_vin(tables.sales(spark, tables_dir))))
+    """Whether cleaning leaves no sales line (the job then stops); dropping repeats cannot empty a table."""
+    return dedup.empty_guard(cleaning.clean_vin(tables.sales(spark, tables_dir)))
 
 
 EMPTY_GUARD_SQL = CLEAN_SALES_CTE + "SELECT count(*) = 0 AS is_empty FROM (SELECT DISTINCT * FROM valid)"

@@ -99,6 +99,12 @@ def local_path(path: str) -> str:
     return os.path.abspath(path)
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), at
+
+
 _STAGED: list[str] = []
 
 
@@ -112,11 +118,10 @@ def release_staged(spark: SparkSession, paths: list[str] | None = None) -> int:
 
     Call it once the results that read them have been written or collected.
     """
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     chosen = [p for p in _STAGED if paths is None or p in paths]
     for path in chosen:
-        hadoop(path).getFileSystem(conf).delete(hadoop(path), True)
+        files, at = file_system(spark, path)
+        files.delete(at, True)
         _STAGED.remove(path)
     return len(chosen)
 

@@ -3,9 +3,9 @@
 A re-delivery repeats a sale in every column but ``Loaded_At`` and may come
 days or years later, in a later micro-batch or in the same one.  Each batch
 keeps, per sale, its earliest landing in the batch, drops sales already seen,
-and adds the new ones to the seen sales.  These are stored by date of sale,
-and a batch reads only the dates it holds sales of; so its work is bound by
-event time, nothing is forgotten, and nothing stored is ever rewritten.
+and adds the new ones to the seen sales.  These are stored by month of sale,
+and a batch reads only the months it holds sales of; so its work is bound by
+event time, and nothing is forgotten.
 """
 
 from __future__ import annotations
@@ -14,16 +14,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from optcost import schema as S
 from optcost.streaming.sales_stream import BATCH_ID
+from optcost.streaming.seen import MERGE_EVERY, PERIOD, SeenRows
 
 SALE_KEYS = [c for c in S.SALES_COLUMNS if c != S.LOADED_AT]
 
-#: Partition of the seen sales: the date of sale, or this text for sales without one.
-SOLD_ON = "sold_on"
+#: Period of sales without a time.
 NO_DATE = "none"
 
 
@@ -55,28 +54,26 @@ def start_first_arrival_dedup(
     time_col: str = S.LOADED_AT,
     event_col: str = S.SOLD_AT,
     available_now: bool = True,
+    merge_every: int = MERGE_EVERY,
 ) -> StreamingQuery:
     """Start the deduplicating query; each batch's new sales go to ``out_root/batch_id=<id>``.
 
     ``event_col`` is one of ``keys``.  A batch that is run again after a stop
-    replaces its own output and its own part of the seen sales.
+    replaces its own output and its own part of the seen sales, whose parts are
+    merged after every ``merge_every`` batches.
     """
     keys = list(keys)
-    sold_on = F.coalesce(F.to_date(event_col).cast("string"), F.lit(NO_DATE))
-    stored = [stream.schema[k] for k in keys]
-    state_schema = T.StructType([*stored, T.StructField(BATCH_ID, T.LongType()), T.StructField(SOLD_ON, T.StringType())])
+    sold_in = F.coalesce(F.date_format(event_col, "yyyy-MM"), F.lit(NO_DATE))
+    seen = SeenRows(stream.sparkSession, state_root, [stream.schema[k] for k in keys], merge_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        seen = None
-        if batch_id > 0:
-            dates = [r[0] for r in batch.select(sold_on).distinct().collect()]
-            seen = spark.read.schema(state_schema).parquet(state_root)
-            seen = seen.where((F.col(BATCH_ID) < batch_id) & F.col(SOLD_ON).isin(dates))
+        earlier = seen.before(batch_id)
+        if earlier is not None:
+            months = [r[0] for r in batch.select(sold_in).distinct().collect()]
+            earlier = earlier.where(F.col(PERIOD).isin(months))
         out = f"{out_root.rstrip('/')}/{BATCH_ID}={batch_id}"
-        first_arrivals(batch, seen, keys, time_col).write.mode("overwrite").parquet(out)
-        new = spark.read.schema(batch.schema).parquet(out).select(*keys, sold_on.alias(SOLD_ON))
-        new.write.mode("overwrite").partitionBy(SOLD_ON).parquet(f"{state_root.rstrip('/')}/{BATCH_ID}={batch_id}")
+        first_arrivals(batch, earlier, keys, time_col).write.mode("overwrite").parquet(out)
+        seen.add(batch_id, batch.sparkSession.read.schema(batch.schema).parquet(out).select(*keys, sold_in.alias(PERIOD)))
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     if available_now:

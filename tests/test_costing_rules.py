@@ -206,9 +206,9 @@ def test_job_writes_quarantine_beside_output(spark, edge, tmp_path):
     from optcost.plans.costing_job import run_costing_job
 
     sales, costs = edge
-    run, costed = run_costing_job(sales, costs, [str(tmp_path / "out")], quarantine=str(tmp_path / "rejected"))
+    run, costed = run_costing_job(sales, costs, [str(tmp_path / "out")], quarantine=str(tmp_path / "rejected"), report=str(tmp_path / "report"))
     rejected = spark.read.parquet(str(tmp_path / "rejected"))
     assert rejected.count() + costed.count() == sales.count()
     reasons = sorted(r["reason"] for r in rejected.collect())
     assert reasons == ["duplicate", "nonpositive_price", "null_price", "null_price", "null_vin", "unknown_vin"]
-    assert run.duplicates_removed == 1
+    assert run.duplicates_removed == spark.read.json(str(tmp_path / "report")).first()["duplicates_removed"] == 1

@@ -63,6 +63,16 @@ def test_stratified_sample_rate_and_reproducibility(spark, folder, costed_pdf):
     assert sample.exceptAll(full).count() == 0
 
 
+def test_every_stratum_stays_near_its_share(spark):
+    # 300 strata: by chance alone about one in 370 would be off
+    rows = spark.range(300 * 400).selectExpr("id", "id % 300 AS k")
+    for seed in range(4):
+        kept = dict(E.stratified_sample(rows, "k", seed=seed).groupBy("k").count().collect())
+        assert all(abs(kept.get(k, 0) - 40) <= 3 * math.sqrt(36) + 1 for k in range(300))
+    few = rows.where("id < 900")
+    assert 50 < E.stratified_sample(few, "k").count() < 130
+
+
 def _kmeans_brute_force(xs, k=4):
     xs = sorted(xs)
     n = len(xs)

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from optcost.operators.catalog import apply_revisions, starting_catalog
 from optcost.operators.costing import costed_sales
+from optcost.session import unique_table_name
 from optcost.streaming import cost_stream, first_arrival
 from optcost.streaming import sales_stream as ss
+from optcost.streaming.seen import PERIOD, SeenRows
 from tests.helpers import assert_same_rows, spark_rows
 
 SALES_SCHEMA = (
@@ -128,9 +130,40 @@ def test_cost_upsert_ignores_arrival_order(spark, costs, tmp_path):
         for f in (folder / f"b{i}").glob("*.parquet"):
             os.utime(f, (1_700_000_000 + i, 1_700_000_000 + i))
     stream = spark.readStream.schema(spark.createDataFrame([], schema).schema).option("maxFilesPerTrigger", 1).parquet(str(folder / "b*"))
-    state = str(tmp_path / "state")
-    cost_stream.start_cost_upsert(stream, costs, state, str(tmp_path / "ck")).awaitTermination()
-    got = cost_stream.current_catalog(spark, state)
+    name = unique_table_name("streamed")
+    cost_stream.start_cost_upsert(stream, costs, name, str(tmp_path / "table"), str(tmp_path / "ck")).awaitTermination()
+    got = cost_stream.current_catalog(spark, name)
     want = apply_revisions(starting_catalog(costs), spark.createDataFrame(revs, schema))
     assert_same_rows(spark_rows(got), spark_rows(want))
     assert {(r[0], r[2]) for r in got.collect()} == {("A", 60.0), ("D", 9.0)}
+    # a batch that runs again, or one that comes too late, changes nothing
+    cost_stream.merge_revisions(spark, name, spark.createDataFrame(revs[:3], schema))
+    assert_same_rows(spark_rows(cost_stream.current_catalog(spark, name)), spark_rows(want))
+
+
+def test_seen_rows_stay_in_few_files_and_survive_stops(spark, tmp_path):
+    columns = spark.createDataFrame([], "id long").schema.fields
+    rows = lambda i: spark.range(i, i + 1).withColumn(PERIOD, F.lit(f"p{i % 2}"))
+    seen = SeenRows(spark, str(tmp_path), columns, merge_every=3)
+    for i in range(11):
+        if i in (3, 5, 9):  # stopped within a batch: a new query runs it again
+            seen.before(i)
+            seen.add(i, rows(100))
+            seen = SeenRows(spark, str(tmp_path), columns, merge_every=3)
+        before = seen.before(i)
+        assert sorted(r["id"] for r in before.collect()) == list(range(i)) if i else before is None
+        seen.add(i, rows(i))
+    read = seen.before(11).inputFiles()
+    assert len(read) <= 2 + 3
+
+
+def test_dedup_over_many_batches_with_a_stop(spark, tmp_path):
+    folder, out, state, checkpoint = (str(tmp_path / n) for n in ("in", "out", "state", "ck"))
+    for i in range(7):  # made-up sales; each lands three times, in later batches
+        rows = [(f"v{i - k}", "A", "K410", 1.0, "d", "m", T0 + timedelta(days=20 * (i - k)), T0 + timedelta(days=200 + i)) for k in range(3)]
+        spark.createDataFrame(rows, SALES_SCHEMA).coalesce(1).write.parquet(f"{folder}/{i}")
+        if i in (3, 6):
+            stream = _stream(spark, f"{folder}/*")
+            first_arrival.start_first_arrival_dedup(stream, out, state, checkpoint, merge_every=2).awaitTermination()
+    got = spark.read.parquet(out)
+    assert sorted(r["VIN"] for r in got.collect()) == sorted(f"v{i}" for i in range(-2, 7))
