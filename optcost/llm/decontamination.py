@@ -129,17 +129,16 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     ``n_hit`` but is not listed.  Rows that repeat id and text get the same
     result.  An empty benchmark leaves everything clean.
 
-    Tasks look words up in the benchmark's vocabulary, 8 bytes a word; a
-    benchmark with more than ``most_terms`` distinct words is refused and
-    should be passed in parts.
+    Tasks look words up in the benchmark's vocabulary, 8 bytes a word.  With
+    more than ``most_terms`` distinct words it is not sent to them: the index
+    then lists all words of the documents, and the joins find the benchmark's.
     """
     phrases = stage(benchmark_windows(items, window), "benchmark-phrases")
     vocabulary = phrases.select(F.explode("phrase").alias("word")).distinct()
     terms = vocabulary.limit(most_terms + 1).toPandas()["word"].to_numpy(np.int64)
-    if len(terms) > most_terms:
-        raise ValueError(f"the benchmark has more than {most_terms} distinct words; pass it in parts")
+    terms = np.sort(terms) if len(terms) <= most_terms else None
     texts = docs.select(F.col("doc_id").alias("id"), text_key(F.col("text")).alias("text_hash"), "text")
-    index = stage(positional_index(texts, np.sort(terms)), "positional-index")
+    index = stage(positional_index(texts, terms), "positional-index")
     matches = stage(find_phrases(index, phrases.select("phrase").distinct(), slop), "phrase-matches")
     exact = matches.where("exact")
     hits = exact.select("id", "text_hash", F.explode(F.sequence("start", F.col("start") + F.size("phrase") - 1)).alias("at"))

@@ -9,13 +9,25 @@ from optcost.llm.texts import WORD, let
 
 SYMBOLS = "[#*$%&|<>]"
 
-# Frequent function words of English, German, French and Spanish.
-STOP_WORDS = """
-the of and to in is that for it was with as be by on are or an at from this
-der die das und ist nicht ein eine zu den von mit für auf dem sich des im
-le la les de des et est un une que qui dans pour du en sur au pas
-el los las y es una por con para su del se lo como más
-""".split()
+# Frequent function words by language.
+STOP_WORDS = {
+    "English": "the of and to in is that for it was with as be by on are or an at from this",
+    "German": "der die das und ist nicht ein eine zu den von mit für auf dem sich des im",
+    "French": "le la les de des et est un une que qui dans pour du en sur au pas",
+    "Spanish": "el los las y es una por con para su del se lo como más",
+    "Italian": "il di che e è non per gli della sono più",
+    "Portuguese": "o os um uma não do da em com são ao",
+    "Dutch": "het een van niet op te dat zijn voor met",
+    "Swedish": "och att det som på är av inte till jag",
+    "Polish": "i w na z się nie jest że jak po",
+    "Russian": "и в не на что с как это по он",
+    "Greek": "και το η της να του με δεν την",
+    "Turkish": "ve bir bu için ile çok değil olarak",
+}
+_ALL_STOP_WORDS = sorted({word for words in STOP_WORDS.values() for word in words.split()})
+
+# Letters of scripts that none of these languages is written in.
+OTHER_LETTERS = r"[^\P{L}\p{IsLatin}\p{IsGreek}\p{IsCyrillic}]"
 
 # measure, least, most: a text is kept if every measure lies in its range (None: open).
 THRESHOLDS: list[tuple[str, float | None, float | None]] = [
@@ -58,10 +70,11 @@ def text_measures(text: Column) -> Column:
                 F.size(words).cast("long").alias("n_words"),
                 F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
                 F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+                F.regexp_count(text, F.lit(OTHER_LETTERS)).cast("long").alias("n_other_letters"),
                 F.size(lines).cast("long").alias("n_lines"),
                 (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
                 repeated_window_words(words).alias("n_repeat_words"),
-                F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
+                F.size(F.filter(words, lambda w: F.lower(w).isin(_ALL_STOP_WORDS))).cast("long").alias("n_stop_words"),
             )
 
         return let(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), from_lines)
@@ -76,16 +89,17 @@ def judge(thresholds: list[tuple[str, float | None, float | None]]) -> Column:
     measures = {
         "mean_word_chars": share("word_chars", "n_words"),
         "symbols_per_word": share("n_symbols", "n_words"),
-        "stop_word_share": share("n_stop_words", "n_words"),
+        # Where most of a text is in another script, no list applies.
+        "stop_word_share": F.when(2 * F.col("n_other_letters") <= F.col("word_chars"), share("n_stop_words", "n_words")),
         "dup_line_share": share("n_dup_lines", "n_lines"),
         "words_per_line": share("n_words", "n_lines"),
     }
     passed = F.lit(True)
     for name, least, most in thresholds:
         if least is not None:
-            passed &= measures[name] >= least
+            passed &= F.coalesce(measures[name] >= least, F.lit(True))
         if most is not None:
-            passed &= measures[name] <= most
+            passed &= F.coalesce(measures[name] <= most, F.lit(True))
     return passed
 
 
@@ -95,7 +109,8 @@ def rate_quality(docs: DataFrame, thresholds: list[tuple[str, float | None, floa
     Returns ``doc`` (the row, as a struct), the counts of
     :func:`text_measures`, ``base_failed`` (under 50 words, or more than half
     of them in repeated three-word windows) and ``kept``: not ``base_failed``
-    and within ``thresholds`` (:data:`THRESHOLDS` unless given).  Null and
+    and within ``thresholds`` (:data:`THRESHOLDS` unless given).  The share of
+    stop words only counts in the scripts of :data:`STOP_WORDS`.  Null and
     empty texts have zero counts and fail.  Everything is one projection of
     built-in functions, so there is no shuffle and no state.
     """
