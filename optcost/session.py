@@ -13,6 +13,9 @@ import os
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -106,11 +109,18 @@ def file_system(spark: SparkSession, path: str):
 
 
 _STAGED: list[str] = []
+_collected: ContextVar[list[str] | None] = ContextVar("collected", default=None)
 
 
-def staged_paths() -> list[str]:
-    """Folders of the copies that :func:`stage` made in this process and that were not released."""
-    return list(_STAGED)
+@contextmanager
+def collect_staged() -> Iterator[list[str]]:
+    """List the copies that :func:`stage` makes within this context, not those that other threads make meanwhile."""
+    made: list[str] = []
+    token = _collected.set(made)
+    try:
+        yield made
+    finally:
+        _collected.reset(token)
 
 
 def release_staged(spark: SparkSession, paths: list[str] | None = None) -> int:
@@ -137,5 +147,7 @@ def stage(df, purpose: str):
     spark = df.sparkSession
     path = shared_folder(spark, purpose)
     _STAGED.append(path)
+    if (made := _collected.get()) is not None:
+        made.append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
