@@ -19,7 +19,7 @@ from optcost.llm.mixing import mix_sources
 from optcost.llm.sharding import shard_by_bytes
 from optcost.llm.simhash import group_near_duplicates
 from optcost.llm.texts import text_key
-from optcost.session import release_staged, stage, staged_paths
+from optcost.session import collect_staged, release_staged, stage
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -36,9 +36,10 @@ def tidy(apply: Stage) -> Stage:
     def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         read = "\n".join(docs.inputFiles()) if _scratch else ""
         release_staged(spark, [p for p in _scratch if p.rsplit("/", 1)[-1] not in read])
-        before = set(staged_paths())
-        result = apply(spark, docs, sf_dir)
-        _scratch[:] = [p for p in staged_paths() if p not in before or p in _scratch]
+        _scratch[:] = [p for p in _scratch if p.rsplit("/", 1)[-1] in read]
+        with collect_staged() as made:
+            result = apply(spark, docs, sf_dir)
+        _scratch.extend(made)
         return result
 
     return run_stage
@@ -46,8 +47,11 @@ def tidy(apply: Stage) -> Stage:
 
 @tidy
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those between two languages."""
-    found = identify_language(docs, learn_dictionaries(docs.select("text", "lang")))
+    """Drop documents without letters and those between two languages (none, where no document has a language to learn from)."""
+    dictionaries = learn_dictionaries(docs.select("text", "lang"))
+    if not dictionaries:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, dictionaries)
     return found.where("accepted").select("doc.*")
 
 
