@@ -20,7 +20,8 @@ KINDS = 5  # of features, see contexts()
 ROWS = KINDS << 16  # of weights: each kind has its own 65,536
 PARTS = 16
 RATE, CAUTION = 2.0, 20.0
-_STEP = 1 << 14
+_STEP = 1 << 13
+_FIRST_ROWS = np.arange(KINDS)[:, None] << 16
 _ONES = np.ones(CLASSES, np.float32)
 BLOCK_BYTES = 16 << 20
 _CHUNK_BYTES = 1 << 20
@@ -118,6 +119,7 @@ class Tree:
             masses = masses.reshape(-1, CLASSES).sum(axis=1)
         self.open = [np.isfinite(p).sum(axis=1) > 1 for p in self.priors]
         self.weights = np.zeros((ROWS, CLASSES), np.float32) if weights is None else weights
+        self.last = np.zeros(ROWS, np.int32)  # where in a step each row occurs last
 
     def log_probability(self, features: np.ndarray, leaf: np.ndarray, visits: np.ndarray | None = None) -> np.ndarray:
         """Natural log probability of each leaf after its features; with ``visits`` (tokens per row), also learn from them."""
@@ -129,10 +131,12 @@ class Tree:
                 at = np.flatnonzero(self.open[level][branch >> 4])
                 node, digit = branch[at] >> 4, branch[at] & 15
                 mixed = (node + (level << 20)).astype(np.uint32) * np.uint32(0x9E3779B1)
-                rows = ((features[:, part].take(at, axis=1) ^ mixed) * np.uint32(0x2C1B3C6D) >> np.uint32(16)).astype(np.uint16)
+                rows = ((features[:, part].take(at, axis=1) ^ mixed) * np.uint32(0x2C1B3C6D) >> np.uint32(16)).astype(np.int64)
+                rows += _FIRST_ROWS
                 logits = self.priors[level].take(node, axis=0)
-                for kind, row in enumerate(rows):
-                    logits += self.weights[kind << 16 : kind + 1 << 16].take(row, axis=0)
+                weights = [self.weights.take(row, axis=0) for row in rows]
+                for row in weights:
+                    logits += row
                 logits -= logits[np.arange(len(at)), digit][:, None]
                 np.exp(np.minimum(logits, 80, out=logits), out=logits)
                 total = logits @ _ONES
@@ -140,17 +144,26 @@ class Tree:
                 if visits is not None and len(at):
                     logits /= -total[:, None]
                     logits[np.arange(len(at)), digit] += 1
-                    self._learn(rows, logits, visits)
+                    self._learn(rows, weights, logits, visits)
         return found
 
-    def _learn(self, rows: np.ndarray, errors: np.ndarray, visits: np.ndarray) -> None:
-        """Move each row by its mean error, in steps that shrink as its visits grow."""
-        cells = self.weights.reshape(-1)
-        for kind, row in enumerate(rows):
-            row = row.astype(np.int64) + (kind << 16)
+    def _learn(self, rows: np.ndarray, weights: list[np.ndarray], errors: np.ndarray, visits: np.ndarray) -> None:
+        """Move each row by its mean error, in steps that shrink as its visits grow.
+
+        ``weights`` holds the rows as they are.  Writing whole rows back is
+        much faster than adding cell by cell, but keeps only the last step of
+        a row that occurs several times; its other steps are then added.
+        """
+        cells, nth = self.weights.reshape(-1), np.arange(len(errors), dtype=np.int32)
+        for row, moved in zip(rows, weights):
             np.add.at(visits, row, np.float32(1))
-            steps = errors * (RATE / (visits.take(row) + CAUTION)).astype(np.float32)[:, None]
-            np.add.at(cells, (row[:, None] * CLASSES + np.arange(CLASSES)).reshape(-1), steps.reshape(-1))
+            steps = errors * (np.float32(RATE) / (visits.take(row) + np.float32(CAUTION)))[:, None]
+            moved += steps
+            self.weights[row] = moved
+            self.last[row] = nth
+            rest = np.flatnonzero(self.last.take(row) != nth)
+            at = row.take(rest)[:, None] * CLASSES + np.arange(CLASSES)
+            np.add.at(cells, at.reshape(-1), steps.take(rest, axis=0).reshape(-1))
 
 
 def count_leaves(counts: DataFrame) -> np.ndarray:
