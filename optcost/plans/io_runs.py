@@ -9,7 +9,7 @@ from optcost.plans.costing_job import costed_rows
 from optcost.session import shared_folder
 from optcost.sources import tables
 from optcost.sources.csv_io import multi_sink, read_csv, write_csv
-from optcost.sources.feeds import feed_to_table, feed_validate
+from optcost.sources.feeds import feed_to_table, feed_validate, profile_fields
 
 
 def run_csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,3 +43,8 @@ def run_feed_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = shared_folder(spark, "feed-sales")
     feed_to_table(tables.feed_lines(spark, tables_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def run_drop_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every column of the drop files holds: missing and distinct values, numbers or text."""
+    return profile_fields(tables.feed_lines(spark, tables_dir))

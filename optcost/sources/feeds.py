@@ -131,6 +131,54 @@ def feed_to_table(lines: DataFrame) -> DataFrame:
     return typed_sales_records(good)
 
 
+def profile_fields(lines: DataFrame) -> DataFrame:
+    """What the columns of the drop files hold, to be read before types are chosen for them.
+
+    One row per kind of file present (``base`` for sales, ``options`` for
+    costs) and column, over all files of the kind: ``records``, ``missing``
+    values, ``distinct_values`` and ``numbers`` among the others, how the
+    column ``reads_as`` (``number`` if all are, ``text`` if any is not,
+    ``empty`` without values), and its most frequent value, the smallest by
+    code point among equals.  Records with too many or too few fields are left
+    out.  A column that a file's header lacks is missing in its records.
+
+    Values are counted first, so a column is summed up from one row per
+    distinct value, however often the most frequent one occurs.
+    """
+    kinds = {"base": (_is_sales_file(), SALES_FILE_COLUMNS), "options": (_is_cost_file(), COST_FILE_COLUMNS)}
+    kind, names = F.lit(None).cast("string"), F.lit(None).cast("array<string>")
+    for label, (belongs, columns) in kinds.items():
+        kind = F.when(belongs, F.lit(label)).otherwise(kind)
+        names = F.when(belongs, F.array(*map(F.lit, columns))).otherwise(names)
+
+    parsed = feed_records(lines).filter(~F.col("is_header") & (F.col("n_fields") == F.size(names)))
+    named = F.transform(names, lambda name: F.struct(name.alias("field_name"), field_value(F.col("fields"), _position(F.col("header"), name)).alias("value")))
+    values = parsed.select(kind.alias("kind"), F.explode(named).alias("f")).select("kind", "f.*")
+    counted = values.groupBy("kind", "field_name", "value").agg(F.count("*").alias("n"))
+
+    present, n = F.col("value").isNotNull(), F.col("n")
+    number = parse_decimal(F.col("value")).isNotNull()
+    found = counted.groupBy("kind", "field_name").agg(
+        F.sum(n).alias("records"),
+        F.sum(F.when(~present, n)).alias("missing"),
+        F.count("value").alias("distinct_values"),
+        F.sum(F.when(number, n)).alias("numbers"),
+        F.min(F.when(present, F.struct((-n).alias("n"), "value"))).alias("top"),
+    )
+    columns = lines.select(kind.alias("kind"), names.alias("names")).filter("kind IS NOT NULL").distinct()
+    columns = columns.select("kind", F.explode("names").alias("field_name"))
+    count = {c: F.coalesce(c, F.lit(0).cast("long")) for c in ("records", "missing", "distinct_values", "numbers")}
+    values_left = count["records"] - count["missing"]
+    return columns.join(found, ["kind", "field_name"], "left").select(
+        "kind",
+        "field_name",
+        *[value.alias(name) for name, value in count.items()],
+        F.when(values_left == 0, "empty").when(count["numbers"] == values_left, "number").otherwise("text").alias("reads_as"),
+        F.col("top.value").alias("top_value"),
+        F.coalesce(-F.col("top.n"), F.lit(0).cast("long")).alias("top_count"),
+    )
+
+
 def csv_scan(spark: SparkSession, paths: list[str] | str) -> tuple[DataFrame, DataFrame]:
     """Read sales drop files from storage as typed rows; report the files that fail to parse.
 

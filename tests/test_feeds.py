@@ -3,12 +3,13 @@
 import csv
 import io
 import re
+from collections import Counter
 from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
-from optcost.sources.feeds import csv_scan, feed_to_table, feed_validate
+from optcost.sources.feeds import COST_FILE_COLUMNS, SALES_FILE_COLUMNS, csv_scan, feed_to_table, feed_validate, profile_fields
 from optcost.sources.records import MISSING_TOKENS
 from optcost.sources.tables import feed_lines
 from tests.helpers import assert_same_rows, data_dir, spark_rows
@@ -107,3 +108,44 @@ def test_csv_scan_fails_whole_file_on_long_record(spark, tmp_path):
         ("base_data_1.csv", 4, "V3", "OP1", None, None, None, None, None),
     ]
     assert [r["file_name"] for r in failures.collect()] == ["base_data_2.csv"]
+
+
+def _profile(folder):
+    table = pq.read_table(f"{folder}/feed_lines.parquet").to_pandas().sort_values(["file_name", "line_no"])
+    values = {}
+    for name, group in table.groupby("file_name"):
+        kind, columns = ("base", SALES_FILE_COLUMNS) if name.startswith("base_data_") else ("options", COST_FILE_COLUMNS)
+        header, *records = (fields for _, fields, _, _ in _records(list(group["line"])))
+        for column in columns:
+            found = values.setdefault((kind, column), [])
+            found += [r[header.index(column)] for r in records if len(r) == len(columns)]
+    for key, found in values.items():
+        counts = Counter(v for v in found if v not in MISSING_TOKENS)
+        numbers = sum(n for v, n in counts.items() if NUMBER.match(v))
+        reads_as = "empty" if not counts else "number" if numbers == counts.total() else "text"
+        top = min(((-n, v) for v, n in counts.items()), default=(0, None))
+        yield *key, len(found), len(found) - counts.total(), len(counts), numbers, reads_as, top[1], -top[0]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_profile_matches_brute_force(spark, scale):
+    folder = data_dir(scale)
+    assert_same_rows(spark_rows(profile_fields(feed_lines(spark, folder))), list(_profile(folder)))
+
+
+def test_profile_does_not_depend_on_how_records_are_split_into_files(spark):
+    # made-up cost files
+    header, records = "Options_Code,Model,Material_Cost", ["b,K1,1.", 'b,"K,1",.5', "a,NA,x", "a,,1e3", "c,K1", ' a,"n/a",NaN']
+
+    def profile(files):
+        lines = [(f"options_data_{i}", n, line) for i, file in enumerate(files) for n, line in enumerate([header, *file], 1)]
+        return sorted(spark_rows(profile_fields(spark.createDataFrame(lines, "file_name string, line_no long, line string"))))
+
+    whole = profile([records])
+    assert whole == profile([records[:2], records[2:]])
+    assert whole == [
+        ("options", "Material_Cost", 5, 1, 4, 3, "text", ".5", 1),
+        ("options", "Model", 5, 3, 2, 0, "text", "K,1", 1),
+        ("options", "Options_Code", 5, 0, 3, 0, "text", "a", 2),
+    ]
+    assert [r[2:] for r in profile([[]])] == [(0, 0, 0, 0, "empty", None, 0)] * 3
