@@ -21,6 +21,7 @@ ROWS = KINDS << 16  # of weights: each kind has its own 65,536
 PARTS = 16
 RATE, CAUTION = 2.0, 20.0
 _STEP = 1 << 13
+_RUN = 1 << 18
 _FIRST_ROWS = np.arange(KINDS)[:, None] << 16
 _ONES = np.ones(CLASSES, np.float32)
 BLOCK_BYTES = 16 << 20
@@ -53,6 +54,13 @@ def contexts(words: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
     return np.stack([(x ^ x >> np.uint32(15)) * np.uint32(0x2545F491 + 2 * k) for k, x in enumerate(kinds)])
 
 
+def runs(n_tokens: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """Consecutive texts of at most ``_RUN`` tokens together (a longer text is a run of its own), and their tokens."""
+    offsets = np.concatenate([[0], np.cumsum(n_tokens, dtype=np.int64)])
+    for first, last in slices(offsets, _RUN):
+        yield slice(first, last), slice(offsets[first], offsets[last])
+
+
 def leaves(words: np.ndarray, classes: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Class and hash digits of each word as one number; unknown words of a class share the digits 0."""
     digits = (words.view(np.uint64) >> np.uint64(64 - 4 * DIGITS)).astype(np.int64)
@@ -190,9 +198,10 @@ def train(blocks: DataFrame, masses: np.ndarray) -> np.ndarray:
         for batch in batches:
             for i in range(batch.num_rows):
                 training, n_tokens, token, word, classes = (c[i].values.to_numpy(zero_copy_only=False) for c in batch.columns)
-                used = np.repeat(training.astype(bool), n_tokens)
-                leaf = leaves(word, classes, np.True_)[token[used]]
-                tree.log_probability(contexts(word[token], n_tokens)[:, used], leaf, visits)
+                leaf = leaves(word, classes, np.True_)
+                for docs, tokens in runs(n_tokens):
+                    used, run = np.repeat(training[docs].astype(bool), n_tokens[docs]), token[tokens]
+                    tree.log_probability(contexts(word[run], n_tokens[docs])[:, used], leaf[run[used]], visits)
         sums = np.concatenate([tree.weights * visits[:, None], visits[:, None]], axis=1)
         rows = [x.tobytes() for x in np.split(sums, PARTS)]
         yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array(rows, pa.binary())], ["part", "sums"])
@@ -260,7 +269,10 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         base = np.log10((count + 0.5) / (class_tokens.sum() + 0.5 * (class_words.sum() + 1)))
         leaf = leaves(words, classes, count > 0)
         within = np.log10((count + 0.5) / masses[leaf])
-        after = Tree(masses, weights).log_probability(contexts(words[token], n_tokens), leaf[token]) / np.log(10)
+        tree, after = Tree(masses, weights), np.empty(len(token))
+        for docs, tokens in runs(n_tokens):
+            run = token[tokens]
+            after[tokens] = tree.log_probability(contexts(words[run], n_tokens[docs]), leaf[run]) / np.log(10)
         starts = np.cumsum(n_tokens) - n_tokens
         columns = [
             row["id"],
