@@ -246,7 +246,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     the answers.
     """
     marked = docs.select(F.col("doc_id").alias("id"), F.coalesce(training, F.lit(False)).alias("training"), "text")
-    blocks = stage(encode_blocks(marked), "token-blocks")
+    # A block has megabytes in one row: as a row group of its own, it is written and read without its neighbours in memory.
+    blocks = stage(encode_blocks(marked), "token-blocks", **{"parquet.block.row.count.limit": 1})
     words = blocks.select("block", F.posexplode(F.arrays_zip("word", "class", "count")).alias("nth", "w"))
     words = words.select("block", "nth", F.col("w.word").alias("word"), F.col("w.class").alias("class"), F.col("w.count").alias("count"))
     counts = stage(words.where("count > 0").groupBy("word", "class").agg(F.sum("count").alias("n")), "word-counts")
