@@ -7,8 +7,10 @@ import pytest
 from optcost.operators.catalog import apply_revisions, starting_catalog
 from optcost.operators.costing import costed_sales
 from optcost.plans import baskets, catalog_runs, cost_changes, summaries
+from optcost.plans.costing_job import distinct_clean_sales
 from optcost.plans.etl import cost_feeds
-from optcost.session import shared_folder, unique_table_name
+from optcost.plans.quality import quarantine_invalid_sales
+from optcost.session import shared_folder, stage, unique_table_name
 from tests.helpers import assert_matches_sql, assert_same_rows, spark_rows
 
 SALES = "VIN string, Options_Code string, Model_Text string, Sales_Price double, Dealer_Code string, Market string, Sold_At timestamp, Loaded_At timestamp"
@@ -117,3 +119,13 @@ def test_feeds_are_costed_by_their_own_cost_files(spark, tmp_path):
     empty = unique_table_name("feeds")
     assert cost_feeds(lines.where("line_no = 1"), str(tmp_path / "none"), empty, str(tmp_path / "none-table")) is None
     assert not spark.catalog.tableExists(empty)
+
+
+def test_rejects_take_the_distinct_lines_at_hand(spark):
+    columns = "VIN string, Options_Code string, Model_Text string, Sales_Price double, Dealer_Code string, Market string, Sold_At timestamp, Loaded_At timestamp"
+    rest = ("A", "K410", 5.0, "d", "m", at(1), at(2))
+    sales = spark.createDataFrame([(v, *rest) for v in (" V1", "v1", "V1 ", None, "Unknown", "v2")] + [("v3", "A", "K410", 0.0, *rest[3:])], columns)
+    rejected = quarantine_invalid_sales(sales, stage(distinct_clean_sales(sales), "distinct"))
+    assert "Aggregate" not in rejected._jdf.queryExecution().optimizedPlan().toString()
+    assert spark_rows(rejected) == spark_rows(quarantine_invalid_sales(sales))
+    assert sorted(r["reason"] for r in rejected.collect()) == ["duplicate", "duplicate", "nonpositive_price", "null_vin", "unknown_vin"]
