@@ -127,5 +127,5 @@ def test_rejects_take_the_distinct_lines_at_hand(spark):
     sales = spark.createDataFrame([(v, *rest) for v in (" V1", "v1", "V1 ", None, "Unknown", "v2")] + [("v3", "A", "K410", 0.0, *rest[3:])], columns)
     rejected = quarantine_invalid_sales(sales, stage(distinct_clean_sales(sales), "distinct"))
     assert "Aggregate" not in rejected._jdf.queryExecution().optimizedPlan().toString()
-    assert spark_rows(rejected) == spark_rows(quarantine_invalid_sales(sales))
+    assert_same_rows(spark_rows(rejected), spark_rows(quarantine_invalid_sales(sales)))
     assert sorted(r["reason"] for r in rejected.collect()) == ["duplicate", "duplicate", "nonpositive_price", "null_vin", "unknown_vin"]
