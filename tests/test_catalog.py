@@ -55,3 +55,22 @@ def test_merge_changes_adds_and_keeps_rows(spark, tmp_path):
     assert merge(updates) == (want, 6)
     assert merge(updates) == (want, 6)
     assert untouched and files("2025-03") == untouched
+
+
+def test_merging_a_run_again_writes_only_new_months(spark, tmp_path):
+    name, schema = unique_table_name("merged"), "id string, landed timestamp, cost double"
+    files = lambda: set(spark.table(name).inputFiles())
+
+    def merge(rows):
+        merge_into_table(spark, name, str(tmp_path), spark.createDataFrame(rows, schema), ["id", "landed"], "landed")
+        return files()
+
+    first = [("a", _day(0), 1.0), (None, _day(0), None), ("b", None, float("nan"))]
+    made = merge(first)
+    assert merge(first[::-1]) == made
+    grown = merge([*first, ("c", _day(40), 2.0)])
+    assert grown > made and all("2025-03" in f for f in grown - made)
+    # values that only change places between columns or rows are a change
+    swapped = merge([("a", _day(0), None), (None, _day(0), 1.0)])
+    assert {(r["id"], r["cost"]) for r in spark.table(name).where("landed_in = '2025-01'").collect()} == {("a", None), (None, 1.0)}
+    assert {f for f in grown if "2025-01" not in f} <= swapped
