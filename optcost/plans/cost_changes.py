@@ -12,10 +12,11 @@ from optcost.operators.catalog import apply_revisions, starting_catalog
 from optcost.operators.costing import EXACT_COST
 from optcost.operators.dedup import dedup_keep_first
 from optcost.operators.joins import broadcast_if_small
-from optcost.plans.catalog_runs import COST_CATALOG_UPSERT_SQL, merge_into_table
+from optcost.plans.catalog_runs import COST_CATALOG_UPSERT_SQL, LANDED_IN, landed_in, merge_into_table
 from optcost.plans.costing_job import COSTED_ROWS_CTE, WHITESPACE_SQL, costed_rows
 from optcost.session import shared_folder, stage, unique_table_name
 from optcost.sources import tables
+from optcost.sources.catalog_tables import replace_partitions
 
 #: Cost differences up to this are rounding, not changes.
 TOLERANCE = 1e-6
@@ -38,25 +39,28 @@ def changed_costs(before: DataFrame, after: DataFrame) -> DataFrame:
 def restate_costs(spark: SparkSession, name: str, root: str, changed: DataFrame, ratio: float = FALLBACK_RATIO) -> DataFrame:
     """Bring the costed sales in table ``name`` up to the ``changed`` costs; return the sales whose cost moved.
 
-    Only sales of changed keys are costed again, and only the months these
-    landed in are written (see ``merge_into_table``).  Restating again finds
-    no difference and writes nothing.  Result: the sales columns,
+    Only sales of changed keys are costed again, and only the months in which
+    costs moved are written: each row of them gets its cost in place, so the
+    table is not joined with the moved sales.  Restating again finds no
+    difference and writes nothing.  Result: the sales columns,
     ``Model_Code``, ``old_cost``, ``new_cost`` and ``profit_change``.
     """
     same = F.col(S.OPTIONS_CODE).eqNullSafe(F.col("_option")) & F.col(S.MODEL_CODE).eqNullSafe(F.col("_model"))
-    sales = spark.table(name).join(broadcast_if_small(changed), same)
-    new = sales.withColumn("new_cost", cost_fallback(F.col("_cost"), F.col(S.SALES_PRICE), ratio))
-    moved = new.where(F.abs(F.col("new_cost") - F.col(S.PRODUCTION_COST)) > TOLERANCE).select(
-        *S.SALES_COLUMNS, S.MODEL_CODE, F.col(S.PRODUCTION_COST).alias("old_cost"), "new_cost",
-        (F.col(S.PRODUCTION_COST) - F.col("new_cost")).alias("profit_change"),
+    changed = broadcast_if_small(changed.withColumn("_changed", F.lit(True)))
+    new_cost = cost_fallback(F.col("_cost"), F.col(S.SALES_PRICE), ratio)
+    has_moved = F.abs(new_cost - F.col(S.PRODUCTION_COST)) > TOLERANCE
+    table = spark.table(name)
+    moved = table.join(changed, same).where(has_moved).select(
+        *S.SALES_COLUMNS, S.MODEL_CODE, F.col(S.PRODUCTION_COST).alias("old_cost"), new_cost.alias("new_cost"),
+        (F.col(S.PRODUCTION_COST) - new_cost).alias("profit_change"),
     )
     moved = stage(moved, "restated-sales")
-    if not moved.isEmpty():
-        updates = moved.select(
-            *S.SALES_COLUMNS, S.MODEL_CODE, F.col("new_cost").alias(S.PRODUCTION_COST),
-            (F.col(S.SALES_PRICE) - F.col("new_cost")).alias(S.PROFIT),
-        )
-        merge_into_table(spark, name, root, updates, S.SALES_COLUMNS)
+    months = [r[0] for r in moved.select(landed_in(S.LOADED_AT)).distinct().collect()]
+    if months:
+        restated = {S.PRODUCTION_COST: new_cost, S.PROFIT: F.col(S.SALES_PRICE) - new_cost}
+        rows = table.where(F.col(LANDED_IN).isin(months)).join(changed, same, "left")
+        now = [F.when(F.col("_changed") & has_moved, restated[c]).otherwise(F.col(c)).alias(c) if c in restated else c for c in table.columns]
+        replace_partitions(stage(rows.select(*now), "restated-months", compression="zstd"), name)
     return moved
 
 

@@ -66,6 +66,17 @@ def test_restatement_touches_only_sales_and_months_of_changed_keys(spark):
     assert cost_changes.restate_costs(spark, name, root, changed).isEmpty()
 
 
+def test_restatement_keeps_each_stored_row_once(spark):
+    sold = (vin(1), "A", "K410", 100.0, None, None, at(1), at(1), "K410", 45.0, 55.0)
+    stored = spark.createDataFrame([sold, sold], costed_sales(spark.createDataFrame([], SALES), spark.createDataFrame([], COSTS)).schema)
+    name = unique_table_name("restated")
+    root = shared_folder(spark, name)
+    catalog_runs.merge_into_table(spark, name, root, stored, ["VIN", "Loaded_At"])
+    changed = spark.createDataFrame([("A", "K410", 60.0)], "_option string, _model string, _cost double")
+    assert cost_changes.restate_costs(spark, name, root, changed).count() == 2
+    assert [(r["production_cost"], r["profit"]) for r in spark.table(name).collect()] == [(60.0, 40.0)] * 2
+
+
 def test_alike_keys_find_the_first_usable_cost(spark):
     row = lambda option, text: (vin(1), option, text, 100.0, None, None, at(1), at(1))
     sales = spark.createDataFrame([row("ab1 ", "K410"), row("AB1", "K410"), row(None, "K410"), row("zz", "K410"), row("", "K410")], SALES)
