@@ -24,6 +24,7 @@ _STEP = 1 << 13
 _RUN = 1 << 18
 _FIRST_ROWS = np.arange(KINDS)[:, None] << 16
 _ONES = np.ones(CLASSES, np.float32)
+_ROW = np.dtype((np.void, 4 * CLASSES))  # a row of weights, copied as one value
 BLOCK_BYTES = 16 << 20
 _CHUNK_BYTES = 1 << 20
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.int64)
@@ -67,6 +68,23 @@ def leaves(words: np.ndarray, classes: np.ndarray, known: np.ndarray) -> np.ndar
     return classes.astype(np.int64) * CLASSES**DIGITS + np.where(known, digits, 0)
 
 
+def place_leaves(masses: np.ndarray) -> np.ndarray:
+    """A place in the tree for each leaf that has a mass, by class and falling mass.
+
+    A quarter of all places is dealt out evenly and the rest by mass.
+    Frequent words thus stand alone after a few choices, while by their hashes
+    they would be among others down to the last one.  At most a few leaves,
+    rare ones, share a place.
+    """
+    found = np.flatnonzero(masses)
+    found = found[np.lexsort((-masses[found], found // CLASSES**DIGITS))]
+    share = masses[found] / masses.sum()
+    share = 0.75 * share + 0.25 / len(found)
+    places = np.zeros(len(masses), np.int32)
+    places[found] = np.minimum((np.cumsum(share) - share / 2) * len(masses), len(masses) - 1)
+    return places
+
+
 def encode_blocks(docs: DataFrame) -> DataFrame:
     """Number the words of ``docs`` (id, training, text) within blocks of some megabytes of text.
 
@@ -112,9 +130,10 @@ def encode_blocks(docs: DataFrame) -> DataFrame:
 
 
 class Tree:
-    """Softmax over the classes, then over the words of a class, told apart by one hash digit after another.
+    """Finds a leaf by one choice after another, first among groups of classes, then among ever fewer words.
 
-    Each choice is a softmax over 16 branches.  Its logits are the log masses
+    ``masses`` are in the order of :func:`place_leaves`.  Each choice is a
+    softmax over 16 branches, and one with a single branch in use is free.  Its logits are the log masses
     of the branches (smoothed word counts) plus one row of ``weights`` for
     each feature of the preceding words, found by hashing feature and choice.
     """
@@ -126,7 +145,11 @@ class Tree:
                 self.priors.insert(0, np.log(masses.reshape(-1, CLASSES)).astype(np.float32))
             masses = masses.reshape(-1, CLASSES).sum(axis=1)
         self.open = [np.isfinite(p).sum(axis=1) > 1 for p in self.priors]
-        self.weights = np.zeros((ROWS, CLASSES), np.float32) if weights is None else weights
+        if weights is None:
+            room = np.zeros((ROWS + 1) * CLASSES, np.float32)
+            first = -room.ctypes.data % 64 // 4  # so that a row is in one cache line
+            weights = room[first : first + ROWS * CLASSES].reshape(ROWS, CLASSES)
+        self.weights = weights
         self.last = np.zeros(ROWS, np.int32)  # where in a step each row occurs last
 
     def log_probability(self, features: np.ndarray, leaf: np.ndarray, visits: np.ndarray | None = None) -> np.ndarray:
@@ -142,16 +165,21 @@ class Tree:
                 rows = ((features[:, part].take(at, axis=1) ^ mixed) * np.uint32(0x2C1B3C6D) >> np.uint32(16)).astype(np.int64)
                 rows += _FIRST_ROWS
                 logits = self.priors[level].take(node, axis=0)
-                weights = [self.weights.take(row, axis=0) for row in rows]
-                for row in weights:
-                    logits += row
-                logits -= logits[np.arange(len(at)), digit][:, None]
-                np.exp(np.minimum(logits, 80, out=logits), out=logits)
+                weights = []
+                for row in rows:
+                    moved = self.weights.take(row, axis=0)
+                    logits += moved
+                    if visits is not None:
+                        weights.append(moved)
+                chosen = np.arange(0, logits.size, CLASSES) + digit
+                np.minimum(logits, 80, out=logits)
+                found[first + at] += logits.reshape(-1).take(chosen)
+                np.exp(logits, out=logits)
                 total = logits @ _ONES
                 found[first + at] -= np.log(total)
                 if visits is not None and len(at):
-                    logits /= -total[:, None]
-                    logits[np.arange(len(at)), digit] += 1
+                    logits *= (-1 / total)[:, None]
+                    logits.reshape(-1)[chosen] += 1
                     self._learn(rows, weights, logits, visits)
         return found
 
@@ -160,18 +188,21 @@ class Tree:
 
         ``weights`` holds the rows as they are.  Writing whole rows back is
         much faster than adding cell by cell, but keeps only the last step of
-        a row that occurs several times; its other steps are then added.
+        a row that occurs several times; its other steps are then added, two
+        cells at a time as the parts of a complex number.
         """
-        cells, nth = self.weights.reshape(-1), np.arange(len(errors), dtype=np.int32)
-        for row, moved in zip(rows, weights):
-            np.add.at(visits, row, np.float32(1))
-            steps = errors * (np.float32(RATE) / (visits.take(row) + np.float32(CAUTION)))[:, None]
+        pairs, whole = self.weights.view(np.complex64).reshape(-1), self.weights.view(_ROW)[:, 0]
+        np.add.at(visits, rows.reshape(-1), np.float32(1))
+        rates = np.float32(RATE) / (visits.take(rows) + np.float32(CAUTION))
+        places = np.arange(rows.size, dtype=np.int32).reshape(rows.shape)
+        for row, moved, rate, nth in zip(rows, weights, rates, places):
+            steps = errors * rate[:, None]
             moved += steps
-            self.weights[row] = moved
+            whole[row] = moved.view(_ROW)[:, 0]
             self.last[row] = nth
             rest = np.flatnonzero(self.last.take(row) != nth)
-            at = row.take(rest)[:, None] * CLASSES + np.arange(CLASSES)
-            np.add.at(cells, at.reshape(-1), steps.take(rest, axis=0).reshape(-1))
+            at = row.take(rest)[:, None] * (CLASSES // 2) + np.arange(CLASSES // 2)
+            np.add.at(pairs, at.reshape(-1), steps.take(rest, axis=0).view(np.complex64).reshape(-1))
 
 
 def count_leaves(counts: DataFrame) -> np.ndarray:
@@ -184,21 +215,22 @@ def count_leaves(counts: DataFrame) -> np.ndarray:
     return masses
 
 
-def train(blocks: DataFrame, masses: np.ndarray) -> np.ndarray:
+def train(blocks: DataFrame, masses: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Weights of a :class:`Tree` after one pass over all training texts.
 
     Every task learns from its own blocks.  The results are averaged in Spark,
     each row by how many tokens a task has seen for it.
     """
     context = blocks.sparkSession.sparkContext
-    shared = context.broadcast(masses)
+    shared = context.broadcast((masses, places))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, visits = Tree(shared.value), np.zeros(ROWS, np.float32)
+        masses, places = shared.value
+        tree, visits = Tree(masses), np.zeros(ROWS, np.float32)
         for batch in batches:
             for i in range(batch.num_rows):
                 training, n_tokens, token, word, classes = (c[i].values.to_numpy(zero_copy_only=False) for c in batch.columns)
-                leaf = leaves(word, classes, np.True_)
+                leaf = places[leaves(word, classes, np.True_)]
                 for docs, tokens in runs(n_tokens):
                     used, run = np.repeat(training[docs].astype(bool), n_tokens[docs]), token[tokens]
                     tree.log_probability(contexts(word[run], n_tokens[docs])[:, used], leaf[run[used]], visits)
@@ -252,15 +284,17 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     words = words.select("block", "nth", F.col("w.word").alias("word"), F.col("w.class").alias("class"), F.col("w.count").alias("count"))
     counts = stage(words.where("count > 0").groupBy("word", "class").agg(F.sum("count").alias("n")), "word-counts")
     totals = count_totals(counts)
-    masses = count_leaves(counts)
-    weights = train(blocks, masses)
+    by_leaf = count_leaves(counts)
+    places = place_leaves(by_leaf)
+    masses = np.bincount(places, by_leaf, len(by_leaf))
+    weights = train(blocks, masses, places)
     answers = words.select("block", "nth", "word").join(counts.select("word", "n"), "word").select(
         F.col("block").alias("b"), "nth", "n"
     )
-    shared = docs.sparkSession.sparkContext.broadcast((totals, masses, weights))
+    shared = docs.sparkSession.sparkContext.broadcast((totals, masses, places, weights))
 
     def score(block: pa.Table, answer: pa.Table) -> pa.Table:
-        (class_tokens, class_words), masses, weights = shared.value
+        (class_tokens, class_words), masses, places, weights = shared.value
         if not block.num_rows:
             return pa.table({n: pa.array([], t) for n, t in zip(names, types)})
         row = {n: block.column(n).chunk(0)[0].values for n in ("id", "training", "n_tokens", "token", "word", "class")}
@@ -268,7 +302,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         count = np.zeros(len(classes), np.int64)
         count[answer.column("nth").to_numpy()] = answer.column("n").to_numpy()
         base = np.log10((count + 0.5) / (class_tokens.sum() + 0.5 * (class_words.sum() + 1)))
-        leaf = leaves(words, classes, count > 0)
+        leaf = places[leaves(words, classes, count > 0)]
         within = np.log10((count + 0.5) / masses[leaf])
         tree, after = Tree(masses, weights), np.empty(len(token))
         for docs, tokens in runs(n_tokens):
